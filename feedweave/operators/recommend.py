@@ -11,7 +11,9 @@ from feedweave.functions.hashing import seeded_md5
 from feedweave.operators.ratings import registered_user_ids
 from feedweave.schemas import EVENT_ORDER
 
-EMPTY_TAGS = F.array().cast("array<string>")
+def empty_tags():
+    """An empty tag list."""
+    return F.array().cast("array<string>")
 
 
 def _event_order() -> "F.Column":
@@ -30,7 +32,7 @@ def user_interest_tags(accounts: DataFrame) -> DataFrame:
     tags = (accounts.where(F.col("user_id").isNotNull() & F.col("tags").isNotNull())
             .groupBy("user_id").agg(F.min("tags").alias("tags")))
     return (members.join(tags, "user_id", "left")
-            .select("user_id", F.coalesce("tags", EMPTY_TAGS).alias("tags")))
+            .select("user_id", F.coalesce("tags", empty_tags()).alias("tags")))
 
 
 def post_tags(events: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def post_tags(events: DataFrame) -> DataFrame:
     """
     firsts = (events.where(F.col("post_id").isNotNull()).groupBy("post_id")
               .agg(F.min_by(F.struct(F.col("tags").alias("tags")), _event_order()).alias("__first")))
-    return firsts.select("post_id", F.coalesce(F.col("__first.tags"), EMPTY_TAGS).alias("tags"))
+    return firsts.select("post_id", F.coalesce(F.col("__first.tags"), empty_tags()).alias("tags"))
 
 
 def unnest_candidates(candidates: DataFrame) -> DataFrame:
@@ -56,13 +58,13 @@ def unnest_candidates(candidates: DataFrame) -> DataFrame:
 def attach_user_tags(candidates: DataFrame, user_tags: DataFrame) -> DataFrame:
     """Add ``user_tags``: the member's interest tags, or an empty list."""
     joined = candidates.join(user_tags.withColumnRenamed("tags", "user_tags"), "user_id", "left")
-    return joined.select(*candidates.columns, F.coalesce("user_tags", EMPTY_TAGS).alias("user_tags"))
+    return joined.select(*candidates.columns, F.coalesce("user_tags", empty_tags()).alias("user_tags"))
 
 
 def attach_post_tags(candidates: DataFrame, tags_by_post: DataFrame) -> DataFrame:
     """Add ``post_tags``: the post's tags, or an empty list without an event."""
     joined = candidates.join(tags_by_post.withColumnRenamed("tags", "post_tags"), "post_id", "left")
-    return joined.select(*candidates.columns, F.coalesce("post_tags", EMPTY_TAGS).alias("post_tags"))
+    return joined.select(*candidates.columns, F.coalesce("post_tags", empty_tags()).alias("post_tags"))
 
 
 def tag_matches(candidates: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def pack_recommendations(picks: DataFrame, user_tags: DataFrame, run_stamp: str)
         "__l", lambda p: F.struct(p["post_id"].alias("post_id"), p["score"].alias("score"))
     ).alias("recommendations"))
     return (packed.join(user_tags, "user_id", "left")
-            .select("user_id", F.coalesce("tags", EMPTY_TAGS).alias("tags"), "recommendations",
+            .select("user_id", F.coalesce("tags", empty_tags()).alias("tags"), "recommendations",
                     F.lit(run_stamp).alias("timestamp")))
 
 

@@ -102,9 +102,9 @@ def feed_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 NEWEST_DOCUMENT_SQL = """
-SELECT user_id, arg_max(doc_id, ("timestamp", doc_id)) AS doc_id,
-       arg_max(tags, ("timestamp", doc_id)) AS tags,
-       arg_max(recommendations, ("timestamp", doc_id)) AS recommendations,
+SELECT user_id, arg_max_null(doc_id, ("timestamp", doc_id)) AS doc_id,
+       arg_max_null(tags, ("timestamp", doc_id)) AS tags,
+       arg_max_null(recommendations, ("timestamp", doc_id)) AS recommendations,
        max("timestamp") AS "timestamp"
 FROM user_recommendations GROUP BY user_id
 """
@@ -116,7 +116,7 @@ FROM user_recommendations ORDER BY doc_id DESC LIMIT 10
 
 _NEWEST_SQL = """
 newest AS (
-  SELECT user_id, arg_max(recommendations, ("timestamp", doc_id)) AS recommendations
+  SELECT user_id, arg_max_null(recommendations, ("timestamp", doc_id)) AS recommendations
   FROM user_recommendations GROUP BY user_id
 ), slots AS (
   SELECT user_id, CAST(s.i - 1 AS INTEGER) AS slot, recommendations[s.i].post_id AS post_id,
@@ -129,13 +129,13 @@ FIRST_NINE_PICKS_SQL = "WITH " + _NEWEST_SQL + " SELECT user_id, slot, post_id,
 
 FIRST_EVENT_PER_USER_POST_SQL = """
 SELECT user_id, post_id,
-       arg_min(post_name, (event_time, source_partition, source_offset)) AS post_name,
-       arg_min(tags, (event_time, source_partition, source_offset)) AS tags
+       arg_min_null(post_name, (event_time, source_partition, source_offset)) AS post_name,
+       arg_min_null(tags, (event_time, source_partition, source_offset)) AS tags
 FROM post_events WHERE user_id IS NOT NULL AND post_id IS NOT NULL
 GROUP BY user_id, post_id
 """
 
-_TITLE_WORDS = r"list_transform(list_filter(regexp_split_to_array({t}, '[\t\n\x{{0B}}\f\r\x{{85}}\p{{Z}}]+'), w -> length(w) > 3), w -> lower(w))"
+_TITLE_WORDS = r"list_transform(list_filter(regexp_split_to_array({t}, '[\t\n\x{{0B}}\f\r\x{{85}}\p{{Z}}]+'), lambda w: length(w) > 3), lambda w: lower(w))"
 
 TITLE_DERIVED_TAGS_SQL = ("SELECT topic_index, " + _TITLE_WORDS.format(t="post_name")
                           + " AS derived_tags FROM post_topics")
@@ -157,8 +157,8 @@ JOIN catalog c ON c.pos = ((p.post_id % c.n) + c.n) % c.n
 _LABELLED_SQL = "WITH " + _NEWEST_SQL + "," + _CATALOG_SQL + """,
 firsts AS (
   SELECT user_id, post_id,
-         arg_min(post_name, (event_time, source_partition, source_offset)) AS post_name,
-         arg_min(tags, (event_time, source_partition, source_offset)) AS tags
+         arg_min_null(post_name, (event_time, source_partition, source_offset)) AS post_name,
+         arg_min_null(tags, (event_time, source_partition, source_offset)) AS tags
   FROM post_events WHERE user_id IS NOT NULL AND post_id IS NOT NULL GROUP BY user_id, post_id
 ), labelled AS (
   SELECT s.user_id, s.slot, s.post_id,

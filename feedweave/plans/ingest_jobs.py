@@ -70,7 +70,7 @@ def replay_events_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DECODED_BODIES_SQL = """
-SELECT CAST(value AS VARCHAR) AS body, partition, "offset", "timestamp" AS record_time
+SELECT decode(value) AS body, partition, "offset", "timestamp" AS record_time
 FROM topic_messages
 """
 
