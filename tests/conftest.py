@@ -32,12 +32,24 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck_sf001(sf001):
+def duck_over(folder: str):
+    """A DuckDB connection with each table of ``folder`` as a view of its name."""
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
-    yield con
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request):
+    folder = os.path.join(data_root(), request.param)
+    con = duck_over(folder)
+    yield folder, con
     con.close()
