@@ -5,7 +5,7 @@ scoring and the training objective."""
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweave.operators.positions import with_positions
@@ -93,7 +93,6 @@ def top_candidates(model: ALSModel, index: DataFrame, k: int = 50) -> DataFrame:
                       dot(F.transform("__uf", lambda v: v.cast("double")),
                           F.transform("__pf", lambda v: v.cast("double"))).alias("score")))
     named = scored.join(users, "user_idx").join(posts, "post_idx")
-    from pyspark.sql import Window
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("post_id"))
     return named.select("user_id", F.row_number().over(w).cast("int").alias("rank"),
                         "post_id", "score")
@@ -120,15 +119,19 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, post_factors: DataFra
 
 def implicit_objective(indexed: DataFrame, model: ALSModel, reg: float = 0.01,
                        alpha: float = 1.0) -> DataFrame:
-    """The implicit-feedback objective of a fitted model, as one row.
-
-    loss = sum over all (user, post) of c (p - x.y)^2 + reg * (sum_u n_u |x_u|^2
-    + sum_i n_i |y_i|^2), with c = 1 + alpha * |r| and p = [r > 0] for each
-    rating row and c = 1, p = 0 for unobserved pairs; n counts positive
-    ratings.  The all-pairs part is computed without enumerating pairs:
-    sum_u x_u' (Y'Y) x_u, with the rank x rank Gram matrix Y'Y aggregated over
-    posts.  Observed rows then add c (p - s)^2 and the pair's plain s^2 is
-    taken out once per distinct observed pair.
+    """The objective implicit ALS minimises, for a fitted model, as one row.
+
+    loss = sum over all (user, post) pairs of s^2
+         + sum over rating rows of [c1 s^2 - 2 p (1 + c1) s + p (1 + c1)]
+         + reg * (sum_u n_u |x_u|^2 + sum_i n_i |y_i|^2)
+    with s = x_u . y_i, c1 = alpha |r|, p = [r > 0] and n counting positive
+    rating rows.  For a pair rated once this is the familiar c (p - s)^2 with
+    confidence c = 1 + c1, and s^2 for unrated pairs; repeated rows add their
+    confidence, exactly as in the solver's normal equations, so each
+    alternating half-step can only lower it.
+
+    The all-pairs term is sum_u x_u' (Y'Y) x_u with the rank x rank Gram matrix
+    Y'Y aggregated over posts, so no (user, post) pair is ever enumerated.
     """
     uf = model.userFactors.select(F.col("id").alias("user_idx"),
                                   F.transform("features", lambda v: v.cast("double")).alias("x"))
@@ -150,24 +153,22 @@ def implicit_objective(indexed: DataFrame, model: ALSModel, reg: float = 0.01,
 
     scored = (indexed.select("user_idx", "post_idx", "rating").join(uf, "user_idx").join(pf, "post_idx")
               .withColumn("s", dot(F.col("x"), F.col("y"))))
-    c = 1.0 + alpha * F.abs(F.col("rating"))
+    c1 = F.lit(alpha) * F.abs(F.col("rating"))
     p = F.when(F.col("rating") > 0, 1.0).otherwise(0.0)
-    observed = scored.agg(F.sum(c * (p - F.col("s")) * (p - F.col("s"))).alias("v"))
-    seen_plain = (scored.select("user_idx", "post_idx", "s").dropDuplicates(["user_idx", "post_idx"])
-                  .agg(F.sum(F.col("s") * F.col("s")).alias("v")))
+    s_ = F.col("s")
+    observed = scored.agg(F.sum(c1 * s_ * s_ - 2 * p * (1 + c1) * s_ + p * (1 + c1)).alias("v"))
     sq = lambda col: F.aggregate(F.col(col), F.lit(0.0), lambda acc, v: acc + v * v)
     pos = indexed.where(F.col("rating") > 0)
     reg_users = (pos.groupBy("user_idx").count().join(uf, "user_idx")
                  .agg(F.sum(F.col("count") * sq("x")).alias("v")))
     reg_posts = (pos.groupBy("post_idx").count().join(pf, "post_idx")
                  .agg(F.sum(F.col("count") * sq("y")).alias("v")))
-    parts = {"all_pairs": all_pairs, "observed": observed, "seen_plain": seen_plain,
-             "reg_users": reg_users, "reg_posts": reg_posts}
+    parts = {"all_pairs": all_pairs, "observed": observed, "reg_users": reg_users, "reg_posts": reg_posts}
     long = None
     for name, df in parts.items():
         df = df.select(F.lit(name).alias("part"), F.coalesce("v", F.lit(0.0)).alias("v"))
         long = df if long is None else long.unionByName(df)
     pick = lambda name: F.sum(F.when(F.col("part") == name, F.col("v")))
-    data = pick("all_pairs") - pick("seen_plain") + pick("observed")
+    data = pick("all_pairs") + pick("observed")
     penalty = F.lit(reg) * (pick("reg_users") + pick("reg_posts"))
     return long.agg(data.alias("data_loss"), penalty.alias("reg_loss"), (data + penalty).alias("loss"))
