@@ -36,15 +36,19 @@ def indexed_ratings(ratings: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def train_implicit_als(indexed: DataFrame, seed: int, rank: int = 10, max_iter: int = 5,
-                       reg: float = 0.01, alpha: float = 1.0, blocks: int = 10) -> ALSModel:
+                       reg: float = 0.01, alpha: float = 1.0, blocks: int | None = None) -> ALSModel:
     """Fit implicit ALS: confidence ``1 + alpha * rating``, preference
     ``rating > 0``, regularisation scaled by each id's positive ratings.
 
     Every rating row is its own observation (repeats are not merged).  A seed is
     required so a cycle can be repeated.  ``blocks`` sets the user and item
-    block counts: the factor shuffles per iteration scale with it, so on a
-    cluster set it near the number of executor cores.
+    block counts, i.e. the solver's parallelism; by default it follows the
+    cluster's default parallelism (at least 10), so a large cluster solves in
+    as many tasks as it has cores.  Results repeat for the same seed, input
+    and block count.
     """
+    if blocks is None:
+        blocks = max(10, indexed.sparkSession.sparkContext.defaultParallelism)
     als = ALS(userCol="user_idx", itemCol="post_idx", ratingCol="rating", implicitPrefs=True,
               rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed,
               numUserBlocks=blocks, numItemBlocks=blocks, coldStartStrategy="drop")
