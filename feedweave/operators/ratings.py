@@ -30,6 +30,18 @@ def registered_events(events: DataFrame, accounts: DataFrame) -> DataFrame:
     return events.join(registered_user_ids(accounts), "user_id", "left_semi").select(*events.columns)
 
 
+def _as_id(df: DataFrame, name: str):
+    """An id column as BIGINT: numbers are truncated, text is trimmed first,
+    and anything that is not a whole number becomes null."""
+    col = F.col(name)
+    kind = df.schema[name].dataType
+    if isinstance(kind, T.LongType):
+        return col
+    if isinstance(kind, T.StringType):
+        return F.regexp_replace(col, r"(?U)^\s+|\s+$", "").try_cast("bigint")
+    return col.try_cast("bigint")
+
+
 def clean_event_ids(events: DataFrame) -> DataFrame:
     """(user_id, post_id, action) of rows with a usable post id.
 
@@ -37,12 +49,8 @@ def clean_event_ids(events: DataFrame) -> DataFrame:
     and ids beyond the catalog stay.  Text ids are read with ``try_cast`` so a
     non-numeric id counts as missing instead of failing the job.
     """
-    pid = F.col("post_id")
-    if not isinstance(events.schema["post_id"].dataType, T.LongType):
-        pid = F.regexp_replace(pid.cast("string"), r"(?U)^\s+|\s+$", "").try_cast("bigint")
-    uid = F.col("user_id")
-    if not isinstance(events.schema["user_id"].dataType, T.LongType):
-        uid = uid.try_cast("bigint")
+    pid = _as_id(events, "post_id")
+    uid = _as_id(events, "user_id")
     extra = [c for c in events.columns if c not in ("user_id", "post_id")]
     out = events.select(uid.alias("user_id"), pid.alias("post_id"), *extra)
     return out.where(F.col("post_id").isNotNull() & (F.col("post_id") != -1)
@@ -57,13 +65,17 @@ def normalize_actions(events: DataFrame, null_action: str = "none") -> DataFrame
 
 def interaction_ratings(events: DataFrame, accounts: DataFrame,
                         weights: dict[str, float] | None = None,
-                        keep: tuple[str, ...] = ()) -> DataFrame:
+                        keep: tuple[str, ...] = (), missing_action: str = "view") -> DataFrame:
     """One rated row per clean event of a registered user.
 
     Repeated rows and repeated (user, post) pairs are not merged and zero
     ratings stay: each stored event is one observation for the model.
-    ``keep`` carries extra event columns (for example ``event_time``).
+    ``keep`` carries extra event columns (for example ``event_time``).  A log
+    without an ``action`` column at all is read as all views; a null action in
+    a row is the action ``none``.
     """
+    if "action" not in events.columns:
+        events = events.withColumn("action", F.lit(missing_action))
     rows = clean_event_ids(registered_events(events, accounts))
     action = normalize_action("action")
     return rows.select("user_id", "post_id", action.alias("action"),

@@ -15,3 +15,13 @@ def read_table(spark: SparkSession, folder: str, name: str,
     Parquet scan read only those columns."""
     df = spark.read.parquet(table_path(folder, name))
     return df.select(*columns) if columns else df
+
+
+def scan_users(spark: SparkSession, folder: str) -> DataFrame:
+    """All member documents, id and interest tags only."""
+    return read_table(spark, folder, "accounts", ["user_id", "tags"])
+
+
+def scan_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The full stored event history, with no time limit."""
+    return read_table(spark, folder, "post_events")
