@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedweave.functions.text import iso_utc_text
+from feedweave.functions.text import iso_utc_text, normalize_action
 from feedweave.functions.time import day_of, hour_start
 from feedweave.schemas import EVENT_ORDER
 
@@ -110,3 +110,37 @@ def iso_event_times(events: DataFrame) -> DataFrame:
     """Each row's record time as UTC ISO-8601 text with six fraction digits."""
     return events.select("source_partition", "source_offset",
                          iso_utc_text("event_time").alias("event_time_text"))
+
+
+def late_records(messages: DataFrame) -> DataFrame:
+    """Per (partition, UTC hour): records whose time is earlier than the
+    record just before them in the same partition, and the largest gap.
+
+    Offsets rise by one per record, so "the record before" is found with an
+    equi-join on (partition, offset + 1) instead of a window over a whole
+    partition, which would put a partition's full history in one task.
+    """
+    cur = messages.select("partition", "offset", F.col("timestamp").alias("t"))
+    prev = messages.select("partition", (F.col("offset") + 1).alias("offset"),
+                           F.col("timestamp").alias("prev_t"))
+    late = (cur.join(prev, ["partition", "offset"]).where(F.col("t") < F.col("prev_t"))
+            .withColumn("__gap", (F.unix_micros("prev_t") - F.unix_micros("t")) / 1e6))
+    return (late.groupBy("partition", hour_start("t").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("late_records"), F.max("__gap").alias("max_late_seconds"),
+                 F.min("offset").alias("first_offset")))
+
+
+def action_mix_per_post(events: DataFrame, actions=("view", "like", "comment", "share")) -> DataFrame:
+    """Per post: stored events by normalised action, other actions, and the
+    share of events that are more than a view.  A pivot over fixed values is a
+    single partial aggregation."""
+    named = (events.where(F.col("post_id").isNotNull())
+             .select("post_id", normalize_action("action").alias("__a")))
+    bucket = F.when(F.col("__a").isin(*actions), F.col("__a")).otherwise(F.lit("other"))
+    mix = named.withColumn("__b", bucket).groupBy("post_id").pivot("__b", [*actions, "other"]).count()
+    counts = [F.coalesce(F.col(a), F.lit(0)).cast("bigint").alias(a) for a in [*actions, "other"]]
+    mix = mix.select("post_id", *counts)
+    total = sum((F.col(a) for a in [*actions, "other"]), F.lit(0))
+    engaged = sum((F.col(a) for a in actions if a != "view"), F.lit(0))
+    return mix.select("post_id", *[*actions, "other"], total.cast("bigint").alias("events"),
+                      (engaged / total).alias("engaged_share"))

@@ -148,3 +148,42 @@ SELECT source_partition, source_offset,
        strftime(make_timestamp(epoch_us(event_time)), '%Y-%m-%dT%H:%M:%S.%fZ') AS event_time_text
 FROM post_events
 """
+
+
+def late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition and hour, records that arrived with a time earlier
+    than the record before them, and by how much."""
+    messages = read_table(spark, tables_dir, "topic_messages", ["partition", "offset", "timestamp"])
+    return activity.late_records(messages)
+
+
+def action_mix_per_post(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per post, stored events by normalised action and the engaged share."""
+    events = read_table(spark, tables_dir, "post_events", ["post_id", "action"])
+    return activity.action_mix_per_post(events)
+
+
+LATE_RECORDS_SQL = """
+WITH pairs AS (
+  SELECT c.partition, c."offset", c."timestamp" AS t, p."timestamp" AS prev_t
+  FROM topic_messages c JOIN topic_messages p ON p.partition = c.partition AND p."offset" + 1 = c."offset"
+  WHERE c."timestamp" < p."timestamp"
+)
+SELECT partition, make_timestamp(epoch_us(t) // 3600000000 * 3600000000) AS hour_start,
+       count(*) AS late_records, max((epoch_us(prev_t) - epoch_us(t)) / 1e6) AS max_late_seconds,
+       min("offset") AS first_offset
+FROM pairs GROUP BY 1, 2
+"""
+
+ACTION_MIX_SQL = r"""
+WITH named AS (
+  SELECT post_id, lower(regexp_replace(coalesce(action, 'none'),
+         '^[\t\n\x{0B}\f\r\x{85}\p{Z}]+|[\t\n\x{0B}\f\r\x{85}\p{Z}]+$', '', 'g')) AS a
+  FROM post_events WHERE post_id IS NOT NULL
+)
+SELECT post_id, count(*) FILTER (a = 'view') AS view, count(*) FILTER (a = 'like') AS "like",
+       count(*) FILTER (a = 'comment') AS comment, count(*) FILTER (a = 'share') AS share,
+       count(*) FILTER (a NOT IN ('view', 'like', 'comment', 'share')) AS other, count(*) AS events,
+       count(*) FILTER (a IN ('like', 'comment', 'share')) / count(*) AS engaged_share
+FROM named GROUP BY post_id
+"""
