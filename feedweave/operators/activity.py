@@ -144,3 +144,39 @@ def action_mix_per_post(events: DataFrame, actions=("view", "like", "comment", "
     engaged = sum((F.col(a) for a in actions if a != "view"), F.lit(0))
     return mix.select("post_id", *[*actions, "other"], total.cast("bigint").alias("events"),
                       (engaged / total).alias("engaged_share"))
+
+
+def member_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions per member: maximal runs of events less than ``gap_seconds``
+    apart (a silence of ``gap_seconds`` or more starts a new session).
+
+    Computed without ordering a member's events in one task:
+      1. events are reduced to one row per (member, time bucket of length
+         gap) with first and last time and the count: a partial aggregate, so
+         a very active member costs one row per bucket;
+      2. two events in one bucket are less than a gap apart, so only a
+         bucket's first event can start a session: it does when the previous
+         bucket is empty or ended a gap or more earlier (an equi-join with the
+         previous bucket);
+      3. each bucket takes the latest session start at or before it, a window
+         over a member's buckets, whose number is bounded by the time span
+         divided by the gap, not by the number of events.
+    """
+    gap_us = int(gap_seconds) * 1_000_000
+    us = F.unix_micros("event_time")
+    buckets = (events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+               .groupBy("user_id", F.floor(us / gap_us).alias("bucket"))
+               .agg(F.min(us).alias("first_us"), F.max(us).alias("last_us"),
+                    F.count(F.lit(1)).alias("events")))
+    prev = buckets.select("user_id", (F.col("bucket") + 1).alias("bucket"), F.col("last_us").alias("prev_us"))
+    flagged = buckets.join(prev, ["user_id", "bucket"], "left").withColumn(
+        "__start", F.when(F.col("prev_us").isNull() | (F.col("first_us") - F.col("prev_us") >= gap_us),
+                          F.col("first_us")))
+    upto = Window.partitionBy("user_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    tagged = flagged.withColumn("session_us", F.max("__start").over(upto))
+    sessions = (tagged.groupBy("user_id", "session_us")
+                .agg(F.max("last_us").alias("end_us"), F.sum("events").alias("events")))
+    return sessions.select(
+        "user_id", F.timestamp_micros("session_us").alias("session_start"),
+        F.timestamp_micros("end_us").alias("session_end"), F.col("events").cast("bigint"),
+        ((F.col("end_us") - F.col("session_us")) / 1e6).alias("duration_seconds"))

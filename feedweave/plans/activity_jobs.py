@@ -187,3 +187,29 @@ SELECT post_id, count(*) FILTER (a = 'view') AS view, count(*) FILTER (a = 'like
        count(*) FILTER (a IN ('like', 'comment', 'share')) / count(*) AS engaged_share
 FROM named GROUP BY post_id
 """
+
+
+def member_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per member, sessions of stored events separated by 30 minutes of silence."""
+    events = read_table(spark, tables_dir, "post_events", ["user_id", "event_time"])
+    return activity.member_sessions(events, 1800)
+
+
+MEMBER_SESSIONS_30M_SQL = """
+WITH ordered AS (
+  SELECT user_id, event_time,
+         CASE WHEN lag(event_time) OVER w IS NULL
+                   OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) >= 1800000000
+              THEN 1 ELSE 0 END AS starts
+  FROM post_events WHERE user_id IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY event_time)
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_time, starts DESC
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM ordered
+)
+SELECT user_id, make_timestamp(min(epoch_us(event_time))) AS session_start,
+       make_timestamp(max(epoch_us(event_time))) AS session_end, count(*) AS events,
+       (max(epoch_us(event_time)) - min(epoch_us(event_time))) / 1e6 AS duration_seconds
+FROM numbered GROUP BY user_id, session
+"""
