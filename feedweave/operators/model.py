@@ -16,14 +16,20 @@ def index_ids(ratings: DataFrame) -> DataFrame:
 
     ``idx`` numbers one kind's ids from 0 by frequency descending, ties by the
     id written as decimal text (so 10 precedes 2).  Frequencies come from a
-    partial aggregate; the numbering is a range-partitioned sort with
-    per-partition offsets, so no label list is gathered on the driver.
+    partial aggregate.  Both kinds are numbered in one range-partitioned sort
+    (kind first), and a kind's numbers start where its first row sits, so no
+    label list is gathered on the driver and no single task sorts all ids.
     """
-    def kind_index(kind: str, col: str) -> DataFrame:
-        freq = ratings.groupBy(F.col(col).alias("id")).agg(F.count(F.lit(1)).alias("frequency"))
-        ordered = with_positions(freq, [F.col("frequency").desc(), F.col("id").cast("string")], "idx")
-        return ordered.select(F.lit(kind).alias("kind"), "id", "frequency", F.col("idx").cast("int"))
-    return kind_index("user", "user_id").unionByName(kind_index("post", "post_id"))
+    freq = (ratings.groupBy(F.col("user_id").alias("id")).agg(F.count(F.lit(1)).alias("frequency"))
+            .select(F.lit("user").alias("kind"), "id", "frequency")
+            .unionByName(ratings.groupBy(F.col("post_id").alias("id"))
+                         .agg(F.count(F.lit(1)).alias("frequency"))
+                         .select(F.lit("post").alias("kind"), "id", "frequency")))
+    numbered = with_positions(freq, [F.col("kind"), F.col("frequency").desc(),
+                                     F.col("id").cast("string")], "__pos")
+    starts = numbered.groupBy("kind").agg(F.min("__pos").alias("__start"))
+    return (numbered.join(F.broadcast(starts), "kind")
+            .select("kind", "id", "frequency", (F.col("__pos") - F.col("__start")).cast("int").alias("idx")))
 
 
 def indexed_ratings(ratings: DataFrame, index: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _fit(spark: SparkSession, tables_dir: str, max_iter: int = ITERATIONS):
     ratings = _ratings(spark, tables_dir)
     index = model.index_ids(ratings)
-    indexed = model.indexed_ratings(ratings, index)
+    # Materialise the solver's input once in the shared checkpoint folder: the
+    # fit reads it several times and restarts from it if an executor is lost.
+    indexed = model.indexed_ratings(ratings, index).checkpoint()
     return model.train_implicit_als(indexed, SEED, RANK, max_iter, REG), index, indexed
 
 
