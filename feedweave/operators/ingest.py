@@ -24,16 +24,19 @@ def decode_messages(messages: DataFrame) -> DataFrame:
                            F.col("timestamp").cast("timestamp").alias("record_time"))
 
 
-def parse_event_payloads(messages: DataFrame) -> DataFrame:
+def parse_event_payloads(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """The flat event-log shape, one row per record, malformed records kept.
 
     Ids are parsed as 32-bit integers (as producers send them) and widened to
     BIGINT.  The record time becomes ``event_time``; the payload's own
-    ``timestamp`` text is carried but never parsed.
+    ``timestamp`` text is carried but never parsed.  ``keep_value`` also
+    carries the raw message bytes (for audits and quarantine).
     """
-    decoded = decode_messages(messages)
-    parsed = decoded.select(parse_payload("body").alias("p"), "partition", "offset", "record_time")
+    raw = [F.col("value")] if keep_value else []
+    parsed = messages.select(*raw, parse_payload(decode_body("value")).alias("p"), "partition", "offset",
+                             F.col("timestamp").cast("timestamp").alias("record_time"))
     return parsed.select(
+        *raw,
         F.col("p.user_id").cast("bigint").alias("user_id"),
         F.col("p.post_id").cast("bigint").alias("post_id"),
         F.col("p.post_name").alias("post_name"),
@@ -109,17 +112,10 @@ def classify_defects(parsed_with_value: DataFrame) -> DataFrame:
 def defective_records(messages: DataFrame) -> DataFrame:
     """Quarantine rows: every record with a defect, with its partition, offset
     and raw bytes, so it can be inspected or replayed after a fix."""
-    return classify_defects(_parse_keeping_value(messages)).where(F.col("defect").isNotNull())
-
-
-def _parse_keeping_value(messages: DataFrame) -> DataFrame:
-    parsed = messages.select("value", parse_payload(decode_body("value")).alias("p"),
-                             "partition", "offset")
-    return parsed.select(
-        "value",
-        *[F.col(f"p.{f}").alias(f) for f in PAYLOAD_FIELDS],
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"))
+    parsed = parse_event_payloads(messages.select("value", "partition", "offset",
+                                                  F.lit(None).cast("timestamp").alias("timestamp")),
+                                  keep_value=True).drop("event_time")
+    return classify_defects(parsed).where(F.col("defect").isNotNull())
 
 
 def invalid_message_audit(defects: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from feedweave.operators.ratings import interaction_ratings
 
 
 def test_index_order_frequency_then_text(spark):
+    # Made-up rating rows: user ids repeated by frequency.
     ids = [7, 7, 7, 2, 2, 10, 10, 9]
     ratings = spark.createDataFrame([(i, 100 + n) for n, i in enumerate(ids)], "user_id bigint, post_id bigint")
     idx = model.index_ids(ratings).where("kind = 'user'").orderBy("idx")

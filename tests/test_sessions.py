@@ -10,6 +10,7 @@ DAY = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def sessions(spark, minutes_by_user):
+    """Sessions of made-up events given as minutes after midnight per member."""
     rows = [(u, DAY + dt.timedelta(minutes=m)) for u, ms in minutes_by_user.items() for m in ms]
     df = spark.createDataFrame(rows, "user_id bigint, event_time timestamp")
     out = member_sessions(df, 1800).orderBy("user_id", "session_start").collect()

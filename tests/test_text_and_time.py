@@ -20,6 +20,7 @@ def test_normalize_action_cases(spark):
 
 
 def test_title_words(spark):
+    # Made-up titles: accents, tabs, punctuation inside words, repeats.
     rows = [("Old BLUE rod gear",), ("  Café  naïve\tover-the-top ",), ("a bb ccc",), ("",),
             ("Gear gear GEAR",)]
     df = spark.createDataFrame(rows, "t string")
@@ -28,6 +29,7 @@ def test_title_words(spark):
 
 
 def test_iso_text_ignores_session_zone(spark):
+    # Made-up instants, rendered under three session time zones.
     df = spark.createDataFrame([(dt.datetime(2025, 3, 1, 0, 38, 48, 834807, tzinfo=dt.timezone.utc),),
                                 (dt.datetime(2025, 3, 9, 23, 59, 59, tzinfo=dt.timezone.utc),)],
                                "t timestamp")
