@@ -95,12 +95,27 @@ def feed_grid_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole feed job: every member's page, written as the feed table the
-    page reads, and returned from that table."""
+    page reads, and returned from that table.
+
+    The table is range-partitioned and sorted by member, so every file covers
+    a disjoint id range and reading one member's page is a pushed-down filter
+    that skips all other files by their min/max statistics.
+    """
     out = new_work_dir(spark, "feed")
-    feed_grid_plan(spark, tables_dir).write.parquet(out)
+    pages = feed_grid_plan(spark, tables_dir)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (pages.repartitionByRange(n, "user_id").sortWithinPartitions("user_id", "slot")
+     .write.parquet(out))
     return spark.read.parquet(out)
 
 
+def member_page(spark: SparkSession, feed_table: str, user_id: int) -> DataFrame:
+    """One member's nine cards from a written feed table, in page order."""
+    page = spark.read.parquet(feed_table).where(F.col("user_id") == F.lit(user_id))
+    # At most nine rows: sort them in one partition instead of a range shuffle.
+    return page.coalesce(1).sortWithinPartitions("slot")
+
+
 NEWEST_DOCUMENT_SQL = """
 SELECT user_id, arg_max_null(doc_id, ("timestamp", doc_id)) AS doc_id,
        arg_max_null(tags, ("timestamp", doc_id)) AS tags,
