@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweave.operators.positions import with_positions
+from feedweave.operators.skew import split_hot_join
 
 
 def index_ids(ratings: DataFrame) -> DataFrame:
@@ -33,12 +34,24 @@ def index_ids(ratings: DataFrame) -> DataFrame:
 
 
 def indexed_ratings(ratings: DataFrame, index: DataFrame) -> DataFrame:
-    """Ratings with integer ``user_idx`` and ``post_idx`` for the solver."""
+    """Ratings with integer ``user_idx`` and ``post_idx`` for the solver.
+
+    The most frequent ids are the first indices, so the hot ids are known
+    from the index itself (a frequency at or above 1% of the rows) and their
+    ratings join a broadcast of those few index rows instead of a shuffle.
+    """
     users = index.where(F.col("kind") == "user").select(F.col("id").alias("user_id"),
                                                           F.col("idx").alias("user_idx"))
     posts = index.where(F.col("kind") == "post").select(F.col("id").alias("post_id"),
                                                           F.col("idx").alias("post_idx"))
-    return ratings.join(users, "user_id").join(posts, "post_id")
+    total = index.where(F.col("kind") == "user").agg(F.sum("frequency")).first()[0] or 0
+    # At most 100 ids of a kind can hold 1% of the rows each: a bounded list.
+    hot = (index.where((F.col("idx") < 100) & (F.col("frequency") >= F.lit(0.01 * total)))
+           .select("kind", "id").collect())
+    hot_users = [r["id"] for r in hot if r["kind"] == "user"]
+    hot_posts = [r["id"] for r in hot if r["kind"] == "post"]
+    with_users = split_hot_join(ratings, users, "user_id", "inner", hot_users)
+    return split_hot_join(with_users, posts, "post_id", "inner", hot_posts)
 
 
 def train_implicit_als(indexed: DataFrame, seed: int, rank: int = 10, max_iter: int = 5,

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from feedweave.functions.rating import action_rating
 from feedweave.functions.text import normalize_action
+from feedweave.operators.skew import split_hot_join
 
 
 def registered_user_ids(accounts: DataFrame) -> DataFrame:
@@ -19,15 +20,18 @@ def registered_user_ids(accounts: DataFrame) -> DataFrame:
     return accounts.select(uid.alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
 
 
-def registered_events(events: DataFrame, accounts: DataFrame) -> DataFrame:
+def registered_events(events: DataFrame, accounts: DataFrame, hot: list | None = None) -> DataFrame:
     """Events whose user has an account, rows unchanged.
 
     A left semi join: a member with two account documents never multiplies
-    rows, and events with a null user drop out.  Spark broadcasts the id set
-    when its measured size is small and otherwise shuffles both sides, with
-    adaptive skew splitting for very active members.
+    rows, and events with a null user drop out.  Members holding a large share
+    of all events are found from a sample (or passed as ``hot``) and joined
+    against a broadcast of their own ids, so their rows never gather in one
+    shuffle partition; the rest is an ordinary join that Spark may broadcast
+    once it has measured the id set.
     """
-    return events.join(registered_user_ids(accounts), "user_id", "left_semi").select(*events.columns)
+    joined = split_hot_join(events, registered_user_ids(accounts), "user_id", "left_semi", hot)
+    return joined.select(*events.columns)
 
 
 def _as_id(df: DataFrame, name: str):
