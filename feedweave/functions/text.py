@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 _SPACE_RUN = r"(?U)\s+"
 
-ISO_MICROS_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -38,9 +36,21 @@ def title_words(c, min_length: int = 4) -> Column:
 def iso_utc_text(ts) -> Column:
     """A timestamp as UTC ISO-8601 text with six fraction digits and a ``Z``.
 
-    The instant is first moved onto a zone-less timestamp (epoch plus its
-    microseconds), so the text does not depend on the session time zone.
+    Built from the epoch microseconds with integer arithmetic only (the
+    calendar day via a DATE, which renders without any zone), so the text is
+    the same under every session time zone, daylight-saving gaps included.
     """
     micros = F.unix_micros(_col(ts))
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.date_format(F.timestamp_add("MICROSECOND", micros, epoch), ISO_MICROS_PATTERN)
+    day_us = F.lit(86_400_000_000)
+    days = F.floor(micros / day_us)
+    of_day = micros - days * day_us
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_from_unix_date(days.cast("int")).cast("string"), F.lit("T"),
+        two(F.floor(of_day / 3_600_000_000)), F.lit(":"),
+        two(F.floor(of_day / 60_000_000) % 60), F.lit(":"),
+        two(F.floor(of_day / 1_000_000) % 60), F.lit("."),
+        F.lpad((of_day % 1_000_000).cast("string"), 6, "0"), F.lit("Z"))

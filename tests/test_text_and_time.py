@@ -31,7 +31,9 @@ def test_title_words(spark):
 def test_iso_text_ignores_session_zone(spark):
     # Made-up instants, rendered under three session time zones.
     df = spark.createDataFrame([(dt.datetime(2025, 3, 1, 0, 38, 48, 834807, tzinfo=dt.timezone.utc),),
-                                (dt.datetime(2025, 3, 9, 23, 59, 59, tzinfo=dt.timezone.utc),)],
+                                (dt.datetime(2025, 3, 9, 23, 59, 59, tzinfo=dt.timezone.utc),),
+                                (dt.datetime(2025, 3, 9, 2, 5, 58, 566324, tzinfo=dt.timezone.utc),),
+                                (dt.datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=dt.timezone.utc),)],
                                "t timestamp")
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
@@ -46,3 +48,5 @@ def test_iso_text_ignores_session_zone(spark):
     assert out[0][0][0] == "2025-03-01T00:38:48.834807Z"
     assert out[0][1][0] == "2025-03-09T23:59:59.000000Z"
     assert out[0][1][2] == "2025-03-09"
+    assert out[0][2][0] == "2025-03-09T02:05:58.566324Z"
+    assert out[0][3][0] == "1969-12-31T23:59:59.999999Z"
