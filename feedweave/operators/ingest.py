@@ -1,7 +1,8 @@
 """From topic records to the typed event log, and back to message bodies.
 
-All operators here are row-wise projections (no shuffle) and work unchanged on
-batch and streaming DataFrames.
+Decoding, parsing, lineage and encoding are row-wise projections (no shuffle)
+and work unchanged on batch and streaming DataFrames; compaction and the
+defect audit aggregate by record position.
 """
 
 from __future__ import annotations
@@ -10,12 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweave.functions.payload import decode_body, encode_payload, parse_payload
+from feedweave.operators.catalog import checked_catalog_size
 from feedweave.schemas import EVENT_LOG_COLUMNS, PAYLOAD_FIELDS
 
-# Largest topic catalog that is broadcast (the catalog holds a few thousand
-# titles at most).
-MAX_CATALOG_ROWS = 100_000
-
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """(body, partition, offset, record_time): the message bytes as UTF-8 text
@@ -76,9 +74,7 @@ def enrich_from_catalog(events: DataFrame, catalog: DataFrame, block: int = 20,
     without tags is labelled ``default_tags``.  The catalog is small and of
     bounded size, so it is broadcast and the range lookup becomes an equi-join.
     """
-    rows = catalog.count()
-    if rows > MAX_CATALOG_ROWS:
-        raise ValueError(f"catalog has {rows} rows; too many to broadcast as a catalog")
+    checked_catalog_size(catalog)
     fallback = F.array(*[F.lit(t) for t in default_tags])
     topics = catalog.select(
         F.col("topic_index").cast("bigint").alias("__owner"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweave.operators.positions import with_positions
-from feedweave.operators.skew import split_hot_join
+from feedweave.operators.skew import join_bounded, split_hot_join
 
 
 def index_ids(ratings: DataFrame) -> DataFrame:
@@ -44,12 +44,8 @@ def indexed_ratings(ratings: DataFrame, index: DataFrame) -> DataFrame:
                                                           F.col("idx").alias("user_idx"))
     posts = index.where(F.col("kind") == "post").select(F.col("id").alias("post_id"),
                                                           F.col("idx").alias("post_idx"))
-    total = index.where(F.col("kind") == "user").agg(F.sum("frequency")).first()[0] or 0
-    # At most 100 ids of a kind can hold 1% of the rows each: a bounded list.
-    hot = (index.where((F.col("idx") < 100) & (F.col("frequency") >= F.lit(0.01 * total)))
-           .select("kind", "id").collect())
-    hot_users = [r["id"] for r in hot if r["kind"] == "user"]
-    hot_posts = [r["id"] for r in hot if r["kind"] == "post"]
+    hot_users = _hot_ids(index, "user")
+    hot_posts = _hot_ids(index, "post")
     with_users = split_hot_join(ratings, users, "user_id", "inner", hot_users)
     return split_hot_join(with_users, posts, "post_id", "inner", hot_posts)
 
@@ -81,11 +77,11 @@ def train_implicit_als(indexed: DataFrame, seed: int, rank: int = 10, max_iter:
 
 
 def factor_table(model: ALSModel, index: DataFrame, kind: str) -> DataFrame:
-    """(id, features) for 'user' or 'post', features widened to DOUBLE."""
+    """(idx, id, features) for 'user' or 'post', features widened to DOUBLE."""
     factors = model.userFactors if kind == "user" else model.itemFactors
     ids = index.where(F.col("kind") == kind).select(F.col("idx").alias("id_idx"), "id")
     return (factors.join(ids, factors["id"] == ids["id_idx"])
-            .select(ids["id"].alias("id"),
+            .select(ids["id_idx"].alias("idx"), ids["id"].alias("id"),
                     F.transform("features", lambda v: v.cast("double")).alias("features")))
 
 
@@ -100,25 +96,32 @@ def top_candidates(model: ALSModel, index: DataFrame, k: int = 50) -> DataFrame:
 
     MLlib's blocked top-k picks each user's candidates; their scores are then
     recomputed in double precision as the dot product of the two factor
-    vectors, and ranks follow that score (ties by smaller post id).
+    vectors, and ranks follow that score (ties by smaller post id).  A popular
+    post sits in most users' lists, so post factors (bounded by the number of
+    trained posts, which is counted) are broadcast rather than shuffled.
     """
-    users = index.where(F.col("kind") == "user").select(F.col("idx").alias("user_idx"),
-                                                          F.col("id").alias("user_id"))
-    posts = index.where(F.col("kind") == "post").select(F.col("idx").alias("post_idx"),
-                                                          F.col("id").alias("post_id"))
-    recs = model.recommendForAllUsers(k)
-    flat = recs.select("user_idx", F.explode("recommendations").alias("__r")).select(
-        "user_idx", F.col("__r.post_idx").alias("post_idx"))
-    uf = model.userFactors.select(F.col("id").alias("user_idx"), F.col("features").alias("__uf"))
-    pf = model.itemFactors.select(F.col("id").alias("post_idx"), F.col("features").alias("__pf"))
-    scored = (flat.join(uf, "user_idx").join(pf, "post_idx")
-              .select("user_idx", "post_idx",
-                      dot(F.transform("__uf", lambda v: v.cast("double")),
-                          F.transform("__pf", lambda v: v.cast("double"))).alias("score")))
-    named = scored.join(users, "user_idx").join(posts, "post_idx")
+    flat = model.recommendForAllUsers(k).select(
+        F.col("user_idx").alias("__u"), F.explode("recommendations.post_idx").alias("__p"))
+    users = factor_table(model, index, "user").select(
+        F.col("idx").alias("__u"), F.col("id").alias("user_id"), F.col("features").alias("__x"))
+    posts = factor_table(model, index, "post").select(
+        F.col("idx").alias("__p"), F.col("id").alias("post_id"), F.col("features").alias("__y"))
+    n_posts = index.where(F.col("kind") == "post").count()
+    scored = join_bounded(flat.join(users, "__u"), posts, "__p", small_rows=n_posts,
+                          hot=_hot_ids(index, "post"))
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("post_id"))
-    return named.select("user_id", F.row_number().over(w).cast("int").alias("rank"),
-                        "post_id", "score")
+    return (scored.select("user_id", "post_id", dot(F.col("__x"), F.col("__y")).alias("score"))
+            .select("user_id", F.row_number().over(w).cast("int").alias("rank"), "post_id", "score"))
+
+
+def _hot_ids(index: DataFrame, kind: str, share: float = 0.01) -> list:
+    """Ids of one kind holding at least ``share`` of the rating rows: the first
+    indices, since ids are numbered by frequency (at most 1/share of them)."""
+    total = index.where(F.col("kind") == kind).agg(F.sum("frequency")).first()[0] or 0
+    limit = int(1 / share)
+    rows = (index.where((F.col("kind") == kind) & (F.col("idx") < limit)
+                        & (F.col("frequency") >= F.lit(share * total))).select("id").collect())
+    return [r["id"] for r in rows]
 
 
 def candidate_lists(top: DataFrame) -> DataFrame:
@@ -133,10 +136,13 @@ def candidate_lists(top: DataFrame) -> DataFrame:
 
 def score_pairs(pairs: DataFrame, user_factors: DataFrame, post_factors: DataFrame) -> DataFrame:
     """Score (user_id, post_id) pairs; pairs whose user or post was not trained
-    are dropped, not scored."""
+    are dropped, not scored.  Distinct pairs per user are bounded by the number
+    of posts; pairs per post are not (a popular post is touched by most users),
+    so post factors are broadcast when their counted size allows."""
     uf = user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("__uf"))
     pf = post_factors.select(F.col("id").alias("post_id"), F.col("features").alias("__pf"))
-    return (pairs.join(uf, "user_id").join(pf, "post_id")
+    with_users = pairs.join(uf, "user_id")
+    return (join_bounded(with_users, pf, "post_id")
             .select("user_id", "post_id", dot(F.col("__uf"), F.col("__pf")).alias("score")))
 
 

@@ -38,8 +38,8 @@ def index_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_implicit_als(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the model and return its factors: (kind, id, features)."""
     fitted, index, _ = _fit(spark, tables_dir)
-    users = model.factor_table(fitted, index, "user").select(F.lit("user").alias("kind"), "*")
-    posts = model.factor_table(fitted, index, "post").select(F.lit("post").alias("kind"), "*")
+    users = model.factor_table(fitted, index, "user").select(F.lit("user").alias("kind"), "id", "features")
+    posts = model.factor_table(fitted, index, "post").select(F.lit("post").alias("kind"), "id", "features")
     return users.unionByName(posts)
 
 
