@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedweave.functions.hashing import seeded_md5
 from feedweave.operators.ratings import registered_user_ids
+from feedweave.operators.skew import split_hot_join
 from feedweave.schemas import EVENT_ORDER
 
 def empty_tags():
@@ -61,9 +62,15 @@ def attach_user_tags(candidates: DataFrame, user_tags: DataFrame) -> DataFrame:
     return joined.select(*candidates.columns, F.coalesce("user_tags", empty_tags()).alias("user_tags"))
 
 
-def attach_post_tags(candidates: DataFrame, tags_by_post: DataFrame) -> DataFrame:
-    """Add ``post_tags``: the post's tags, or an empty list without an event."""
-    joined = candidates.join(tags_by_post.withColumnRenamed("tags", "post_tags"), "post_id", "left")
+def attach_post_tags(candidates: DataFrame, tags_by_post: DataFrame, hot: list | None = None) -> DataFrame:
+    """Add ``post_tags``: the post's tags, or an empty list without an event.
+
+    A popular post sits in many users' candidate lists, so its rows are
+    joined to a broadcast of its own tags instead of gathering in one shuffle
+    partition (hot posts found from a sample unless given as ``hot``).
+    """
+    joined = split_hot_join(candidates, tags_by_post.withColumnRenamed("tags", "post_tags"),
+                            "post_id", "left", hot)
     return joined.select(*candidates.columns, F.coalesce("post_tags", empty_tags()).alias("post_tags"))
 
 
@@ -152,9 +159,10 @@ def refresh_counts(accounts: DataFrame, events: DataFrame, updates: DataFrame) -
 
 
 def draw_recommendations(candidates: DataFrame, user_tags: DataFrame, tags_by_post: DataFrame,
-                         seed: int, run_id: int, run_stamp: str, n: int = 9) -> DataFrame:
+                         seed: int, run_id: int, run_stamp: str, n: int = 9,
+                         hot_posts: list | None = None) -> DataFrame:
     """Candidates (user_id, post_id, score) to one packed document per user:
     tag filter with fallback, then ``min(n, kept)`` random picks."""
-    tagged = attach_post_tags(attach_user_tags(candidates, user_tags), tags_by_post)
+    tagged = attach_post_tags(attach_user_tags(candidates, user_tags), tags_by_post, hot_posts)
     kept = keep_matches_or_all(tag_matches(tagged))
     return pack_recommendations(sample_per_user(kept, seed, run_id, n), user_tags, run_stamp)
