@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedweave.session import ensure_checkpoint_dir
+from feedweave.session import checkpointed
 
 
 def with_positions(df: DataFrame, order: list, name: str = "position",
@@ -20,15 +20,14 @@ def with_positions(df: DataFrame, order: list, name: str = "position",
     if an executor is lost and a task is re-run.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = F.spark_partition_id()
     ranked = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn("__part", part)
               .withColumn("__local", F.monotonically_increasing_id()
-                          - F.shiftleft(part.cast("long"), 33))
-              .checkpoint(eager=True))
+                          - F.shiftleft(part.cast("long"), 33)))
+    ranked = checkpointed(ranked)
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     bases = (ranked.groupBy("__part").count()
              .withColumn("__base", F.coalesce(F.sum("count").over(before), F.lit(0)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedweave.operators import model
 from feedweave.operators.ratings import interaction_ratings
+from feedweave.session import checkpointed
 from feedweave.sources.tables import read_table
 
 SEED = 42
@@ -26,7 +27,7 @@ def _fit(spark: SparkSession, tables_dir: str, max_iter: int = ITERATIONS):
     index = model.index_ids(ratings)
     # Materialise the solver's input once in the shared checkpoint folder: the
     # fit reads it several times and restarts from it if an executor is lost.
-    indexed = model.indexed_ratings(ratings, index).checkpoint()
+    indexed = checkpointed(model.indexed_ratings(ratings, index))
     return model.train_implicit_als(indexed, SEED, RANK, max_iter, REG), index, indexed
 
 
@@ -68,7 +69,7 @@ def als_training_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ratings = _ratings(spark, tables_dir)
     index = model.index_ids(ratings)
-    indexed = model.indexed_ratings(ratings, index).checkpoint()
+    indexed = checkpointed(model.indexed_ratings(ratings, index))
     rows = None
     for k in range(1, ITERATIONS + 1):
         fitted = model.train_implicit_als(indexed, SEED, RANK, k, REG)

@@ -72,3 +72,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{work_root(spark)}/feedweave/rdd-checkpoints")
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared checkpoint folder: the rows are
+    written to reliable storage and the lineage is cut, so a lost executor
+    restarts from here."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
