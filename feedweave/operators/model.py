@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweave.operators.positions import with_positions
+from feedweave.session import checkpointed
 from feedweave.operators.skew import join_bounded, split_hot_join
 
 
@@ -29,8 +30,11 @@ def index_ids(ratings: DataFrame) -> DataFrame:
     numbered = with_positions(freq, [F.col("kind"), F.col("frequency").desc(),
                                      F.col("id").cast("string")], "__pos")
     starts = numbered.groupBy("kind").agg(F.min("__pos").alias("__start"))
-    return (numbered.join(F.broadcast(starts), "kind")
-            .select("kind", "id", "frequency", (F.col("__pos") - F.col("__start")).cast("int").alias("idx")))
+    index = (numbered.join(F.broadcast(starts), "kind")
+             .select("kind", "id", "frequency", (F.col("__pos") - F.col("__start")).cast("int").alias("idx")))
+    # Materialised: the index is joined several times per cycle and is small
+    # (one row per id).
+    return checkpointed(index)
 
 
 def indexed_ratings(ratings: DataFrame, index: DataFrame) -> DataFrame:
@@ -44,8 +48,8 @@ def indexed_ratings(ratings: DataFrame, index: DataFrame) -> DataFrame:
                                                           F.col("idx").alias("user_idx"))
     posts = index.where(F.col("kind") == "post").select(F.col("id").alias("post_id"),
                                                           F.col("idx").alias("post_idx"))
-    hot_users = _hot_ids(index, "user")
-    hot_posts = _hot_ids(index, "post")
+    summary = index_summary(index)
+    hot_users, hot_posts = summary["user"]["hot"], summary["post"]["hot"]
     with_users = split_hot_join(ratings, users, "user_id", "inner", hot_users)
     return split_hot_join(with_users, posts, "post_id", "inner", hot_posts)
 
@@ -106,22 +110,28 @@ def top_candidates(model: ALSModel, index: DataFrame, k: int = 50) -> DataFrame:
         F.col("idx").alias("__u"), F.col("id").alias("user_id"), F.col("features").alias("__x"))
     posts = factor_table(model, index, "post").select(
         F.col("idx").alias("__p"), F.col("id").alias("post_id"), F.col("features").alias("__y"))
-    n_posts = index.where(F.col("kind") == "post").count()
-    scored = join_bounded(flat.join(users, "__u"), posts, "__p", small_rows=n_posts,
-                          hot=_hot_ids(index, "post"))
+    posts_info = index_summary(index)["post"]
+    scored = join_bounded(flat.join(users, "__u"), posts, "__p", small_rows=posts_info["ids"],
+                          hot=posts_info["hot"])
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("post_id"))
     return (scored.select("user_id", "post_id", dot(F.col("__x"), F.col("__y")).alias("score"))
             .select("user_id", F.row_number().over(w).cast("int").alias("rank"), "post_id", "score"))
 
 
-def _hot_ids(index: DataFrame, kind: str, share: float = 0.01) -> list:
-    """Ids of one kind holding at least ``share`` of the rating rows: the first
-    indices, since ids are numbered by frequency (at most 1/share of them)."""
-    total = index.where(F.col("kind") == kind).agg(F.sum("frequency")).first()[0] or 0
-    limit = int(1 / share)
-    rows = (index.where((F.col("kind") == kind) & (F.col("idx") < limit)
-                        & (F.col("frequency") >= F.lit(share * total))).select("id").collect())
-    return [r["id"] for r in rows]
+def index_summary(index: DataFrame, share: float = 0.01) -> dict:
+    """Per kind: number of ids and the hot ids (those holding at least
+    ``share`` of the rating rows).  Ids are numbered by frequency, so hot ids
+    are among the first ``1/share`` indices: a bounded list."""
+    totals = {r["kind"]: (r["ids"], r["rows"]) for r in
+              index.groupBy("kind").agg(F.count(F.lit(1)).alias("ids"),
+                                        F.sum("frequency").alias("rows")).collect()}
+    first = index.where(F.col("idx") < int(1 / share)).select("kind", "id", "frequency").collect()
+    out = {}
+    for kind in ("user", "post"):
+        ids, rows = totals.get(kind, (0, 0))
+        out[kind] = {"ids": ids, "hot": [r["id"] for r in first
+                                         if r["kind"] == kind and r["frequency"] >= share * rows]}
+    return out
 
 
 def candidate_lists(top: DataFrame) -> DataFrame:

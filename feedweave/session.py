@@ -79,4 +79,10 @@ def checkpointed(df):
     written to reliable storage and the lineage is cut, so a lost executor
     restarts from here."""
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached while checkpointing so the rows are computed once (the checkpoint
+    # write would otherwise recompute them), then released.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
