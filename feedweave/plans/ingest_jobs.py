@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedweave.functions.time import day_of
 from feedweave.operators import ingest
 from feedweave.session import new_work_dir
 from feedweave.sources.tables import read_table
@@ -31,11 +32,19 @@ def event_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_replayed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the event log to one row per source record, written to a new
-    folder (never over the log being read) and read back."""
+    folder (never over the log being read) and read back.
+
+    The compacted log is stored by UTC day (``event_date=...`` folders), so
+    reports over a time range read only their days.  Rows are range-partitioned
+    by event time before the write, so each task covers a stretch of time and
+    writes about one file instead of one per day.
+    """
     compacted = ingest.dedupe_replayed_events(read_table(spark, tables_dir, "post_events"))
     out = new_work_dir(spark, "event-log-compacted")
-    compacted.write.parquet(out)
-    return spark.read.parquet(out)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (compacted.withColumn("event_date", day_of("event_time"))
+     .repartitionByRange(n, "event_time").write.partitionBy("event_date").parquet(out))
+    return spark.read.parquet(out).drop("event_date")
 
 
 def enrich_from_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
