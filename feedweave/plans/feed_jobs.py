@@ -103,8 +103,7 @@ def feed_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = new_work_dir(spark, "feed")
     pages = feed_grid_plan(spark, tables_dir)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (pages.repartitionByRange(n, "user_id").sortWithinPartitions("user_id", "slot")
+    (pages.repartitionByRange("user_id").sortWithinPartitions("user_id", "slot")
      .write.parquet(out))
     return spark.read.parquet(out)
 

@@ -41,9 +41,10 @@ def dedupe_replayed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     compacted = ingest.dedupe_replayed_events(read_table(spark, tables_dir, "post_events"))
     out = new_work_dir(spark, "event-log-compacted")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # No fixed partition count: adaptive execution merges small ranges, so
+    # file sizes follow the data.
     (compacted.withColumn("event_date", day_of("event_time"))
-     .repartitionByRange(n, "event_time").write.partitionBy("event_date").parquet(out))
+     .repartitionByRange("event_time").write.partitionBy("event_date").parquet(out))
     return spark.read.parquet(out).drop("event_date")
 
 
