@@ -34,7 +34,7 @@ def ingest_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = parse_event_payloads(topic_stream(spark, tables_dir))
     q = streams.start_event_log(events, f"{work}/event_log", f"{work}/checkpoints/event_log", DRAIN)
     streams.await_all([q])
-    return spark.read.parquet(f"{work}/event_log")
+    return streams.read_event_log(spark, f"{work}/event_log")
 
 
 def _drained_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

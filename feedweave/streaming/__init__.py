@@ -1,10 +1,10 @@
 """Structured Streaming jobs over the interaction topic."""
 
-from feedweave.streaming.ingest import (await_all, read_latest_snapshot, read_latest_updates,
+from feedweave.streaming.ingest import (await_all, read_event_log, read_latest_snapshot, read_latest_updates,
                                         run_ingest_service, start_clean_ratings, start_event_log,
                                         start_preview, start_tumbling_counts,
                                         start_watermarked_counts, start_window_snapshots)
 
-__all__ = ["await_all", "read_latest_snapshot", "read_latest_updates", "run_ingest_service",
+__all__ = ["await_all", "read_event_log", "read_latest_snapshot", "read_latest_updates", "run_ingest_service",
            "start_clean_ratings", "start_event_log", "start_preview", "start_tumbling_counts",
            "start_watermarked_counts", "start_window_snapshots"]

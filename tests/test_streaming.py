@@ -96,15 +96,15 @@ def test_event_log_resumes_without_loss_or_repeat(spark, work):
     nxt = deliver(spark, topic, [[1, 2, 3], [4, 5]])
     q = streams.start_event_log(_events(spark, topic), log, ck, DRAIN)
     streams.await_all([q])
-    assert spark.read.parquet(log).count() == 5
+    assert streams.read_event_log(spark, log).count() == 5
     deliver(spark, topic, [[6], [7, 8]], start_offset=nxt)
     q = streams.start_event_log(_events(spark, topic), log, ck, DRAIN)
     streams.await_all([q])
     q = streams.start_event_log(_events(spark, topic), log, ck, DRAIN)
     streams.await_all([q])
     assert q.lastProgress is None or q.lastProgress["numInputRows"] == 0
-    out = spark.read.parquet(log)
-    assert out.count() == 8
+    out = streams.read_event_log(spark, log)
+    assert out.columns[-1] == "event_time" and out.count() == 8
     assert out.select("source_partition", "source_offset").distinct().count() == 8
 
 
