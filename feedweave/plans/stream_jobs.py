@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedweave.operators.activity import sliding_action_counts
 from feedweave.operators.ingest import parse_event_payloads
+from feedweave.operators.skew import hot_keys
 from feedweave.session import new_work_dir
 from feedweave.sources.tables import read_table
 from feedweave.sources.topic import read_event_stream
@@ -84,8 +85,12 @@ def stream_clean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-ratings")
     events = parse_event_payloads(topic_stream(spark, tables_dir))
     accounts = read_table(spark, tables_dir, "accounts", ["user_id"])
+    # Members sending a large share of the backlog, sampled from it as a batch.
+    backlog = parse_event_payloads(read_table(spark, tables_dir, "topic_messages", ["value", "partition",
+                                                                                    "offset", "timestamp"]))
+    hot = hot_keys(backlog, "user_id")
     q = streams.start_clean_ratings(events, accounts, f"{work}/ratings", f"{work}/checkpoints/ratings",
-                                    trigger=DRAIN)
+                                    trigger=DRAIN, hot_users=hot)
     streams.await_all([q])
     return spark.read.parquet(f"{work}/ratings")
 

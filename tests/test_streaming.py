@@ -127,3 +127,7 @@ def test_clean_ratings_stream(spark, work):
     out = spark.read.parquet(f"{work}/out")
     assert out.count() == 3
     assert {r.rating for r in out.collect()} == {1.0}
+    q = streams.start_clean_ratings(_events(spark, topic), members, f"{work}/out2", f"{work}/ck2",
+                                    trigger=DRAIN, hot_users=[1])
+    streams.await_all([q])
+    assert spark.read.parquet(f"{work}/out2").exceptAll(out).count() == 0
