@@ -22,7 +22,7 @@ from feedweave.streaming import ingest as streams
 DRAIN = {"availableNow": True}
 
 
-def topic_stream(spark: SparkSession, tables_dir: str, options: dict | None = None) -> DataFrame:
+def _topic_stream(spark: SparkSession, tables_dir: str, options: dict | None = None) -> DataFrame:
     """The ``topic_messages`` table of ``tables_dir`` as a stream of records."""
     opts = {"pathGlobFilter": "topic_messages.parquet", **(options or {})}
     return read_event_stream(spark, "parquet", tables_dir, opts)
@@ -32,7 +32,7 @@ def ingest_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into the event log (every record, bad ones included)
     and read the log back."""
     work = new_work_dir(spark, "ingest")
-    events = parse_event_payloads(topic_stream(spark, tables_dir))
+    events = parse_event_payloads(_topic_stream(spark, tables_dir))
     q = streams.start_event_log(events, f"{work}/event_log", f"{work}/checkpoints/event_log", DRAIN)
     streams.await_all([q])
     return streams.read_event_log(spark, f"{work}/event_log")
@@ -40,7 +40,7 @@ def ingest_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _drained_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "window-counts")
-    counts = sliding_action_counts(parse_event_payloads(topic_stream(spark, tables_dir)))
+    counts = sliding_action_counts(parse_event_payloads(_topic_stream(spark, tables_dir)))
     q = streams.start_window_snapshots(counts, f"{work}/snapshots", f"{work}/checkpoints/counts", DRAIN)
     streams.await_all([q])
     return streams.read_latest_snapshot(spark, f"{work}/snapshots")
@@ -61,7 +61,7 @@ def stream_action_counts_watermarked(spark: SparkSession, tables_dir: str) -> Da
     """Bounded-state counts (update mode, 10 s watermark), current value per
     (window, action)."""
     work = new_work_dir(spark, "window-counts-watermarked")
-    events = parse_event_payloads(topic_stream(spark, tables_dir, {"maxFilesPerTrigger": "1"}))
+    events = parse_event_payloads(_topic_stream(spark, tables_dir, {"maxFilesPerTrigger": "1"}))
     q = streams.start_watermarked_counts(events, f"{work}/updates", f"{work}/checkpoints/counts",
                                          trigger=DRAIN)
     streams.await_all([q])
@@ -73,7 +73,7 @@ def stream_tumbling_counts_append(spark: SparkSession, tables_dir: str) -> DataF
     """One-minute tumbling counts emitted once each window closes under a
     two-minute watermark."""
     work = new_work_dir(spark, "tumbling-counts")
-    events = parse_event_payloads(topic_stream(spark, tables_dir))
+    events = parse_event_payloads(_topic_stream(spark, tables_dir))
     q = streams.start_tumbling_counts(events, f"{work}/counts", f"{work}/checkpoints/counts",
                                       trigger=DRAIN)
     streams.await_all([q])
@@ -83,7 +83,7 @@ def stream_tumbling_counts_append(spark: SparkSession, tables_dir: str) -> DataF
 def stream_clean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rated members' events appended as records arrive, read back."""
     work = new_work_dir(spark, "stream-ratings")
-    events = parse_event_payloads(topic_stream(spark, tables_dir))
+    events = parse_event_payloads(_topic_stream(spark, tables_dir))
     accounts = read_table(spark, tables_dir, "accounts", ["user_id"])
     # Members sending a large share of the backlog, sampled from it as a batch.
     backlog = parse_event_payloads(read_table(spark, tables_dir, "topic_messages", ["value", "partition",
@@ -99,7 +99,7 @@ def ingest_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both ingest queries from one stream definition; returns the last count
     snapshot once both have drained the topic."""
     work = new_work_dir(spark, "ingest-service")
-    events = parse_event_payloads(topic_stream(spark, tables_dir))
+    events = parse_event_payloads(_topic_stream(spark, tables_dir))
     streams.run_ingest_service(events, f"{work}/out", f"{work}/checkpoints", trigger=DRAIN)
     return streams.read_latest_snapshot(spark, f"{work}/out/window_counts").drop("batch_id")
 
@@ -107,7 +107,7 @@ def ingest_service(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_stream_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Print each ingest batch's id and leading rows; return the kept previews."""
     work = new_work_dir(spark, "preview")
-    events = parse_event_payloads(topic_stream(spark, tables_dir))
+    events = parse_event_payloads(_topic_stream(spark, tables_dir))
     q = streams.start_preview(events, f"{work}/preview", f"{work}/checkpoints/preview", 20, DRAIN)
     streams.await_all([q])
     return spark.read.parquet(f"{work}/preview")
