@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files feedweave.zip -m feedweave JOB TABLES_DIR [--out PATH] [--show N]
+    spark-submit --py-files feedweave.zip feedweave/__main__.py JOB TABLES_DIR [--out PATH] [--show N]
     python -m feedweave feed_grid /data/tables --show 9
 
 JOB is the name of a job in ``feedweave.plans`` (for example
