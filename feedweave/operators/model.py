@@ -1,16 +1,13 @@
-"""Implicit-feedback matrix factorisation (Hu, Koren and Volinsky, ICDM 2008)
-with Spark MLlib's blocked ALS, plus dense id indexing, top-k candidates, pair
-scoring and the training objective."""
+"""Dense id indexing of the rating table: users and posts numbered from 0,
+most frequent first."""
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweave.operators.positions import with_positions
 from feedweave.session import checkpointed
-from feedweave.operators.skew import join_bounded, split_hot_join
 
 
 def index_ids(ratings: DataFrame) -> DataFrame:
@@ -35,179 +32,3 @@ def index_ids(ratings: DataFrame) -> DataFrame:
     # Materialised: the index is joined several times per cycle and is small
     # (one row per id).
     return checkpointed(index)
-
-
-def indexed_ratings(ratings: DataFrame, index: DataFrame) -> DataFrame:
-    """Ratings with integer ``user_idx`` and ``post_idx`` for the solver.
-
-    The most frequent ids are the first indices, so the hot ids are known
-    from the index itself (a frequency at or above 1% of the rows) and their
-    ratings join a broadcast of those few index rows instead of a shuffle.
-    """
-    users = index.where(F.col("kind") == "user").select(F.col("id").alias("user_id"),
-                                                          F.col("idx").alias("user_idx"))
-    posts = index.where(F.col("kind") == "post").select(F.col("id").alias("post_id"),
-                                                          F.col("idx").alias("post_idx"))
-    summary = index_summary(index)
-    hot_users, hot_posts = summary["user"]["hot"], summary["post"]["hot"]
-    with_users = split_hot_join(ratings, users, "user_id", "inner", hot_users)
-    return split_hot_join(with_users, posts, "post_id", "inner", hot_posts)
-
-
-def train_implicit_als(indexed: DataFrame, seed: int, rank: int = 10, max_iter: int = 5,
-                       reg: float = 0.01, alpha: float = 1.0, blocks: int | None = None) -> ALSModel:
-    """Fit implicit ALS: confidence ``1 + alpha * rating``, preference
-    ``rating > 0``, regularisation scaled by each id's positive ratings.
-
-    Every rating row is its own observation (repeats are not merged).  A seed is
-    required so a cycle can be repeated.  ``blocks`` sets the user and item
-    block counts, i.e. the solver's parallelism; by default it follows the
-    cluster's default parallelism (at least 10), so a large cluster solves in
-    as many tasks as it has cores.  Results repeat for the same seed, input
-    and block count.
-    """
-    if blocks is None:
-        blocks = max(10, indexed.sparkSession.sparkContext.defaultParallelism)
-    als = ALS(userCol="user_idx", itemCol="post_idx", ratingCol="rating", implicitPrefs=True,
-              rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed,
-              numUserBlocks=blocks, numItemBlocks=blocks, coldStartStrategy="drop")
-    try:
-        return als.fit(indexed)
-    except Exception as exc:
-        if "Singular" in str(exc) or "singular" in str(exc):
-            raise ValueError("ALS hit a singular system: too few distinct users or posts "
-                             f"for rank {rank}") from exc
-        raise
-
-
-def factor_table(model: ALSModel, index: DataFrame, kind: str) -> DataFrame:
-    """(idx, id, features) for 'user' or 'post', features widened to DOUBLE."""
-    factors = model.userFactors if kind == "user" else model.itemFactors
-    ids = index.where(F.col("kind") == kind).select(F.col("idx").alias("id_idx"), "id")
-    return (factors.join(ids, factors["id"] == ids["id_idx"])
-            .select(ids["id_idx"].alias("idx"), ids["id"].alias("id"),
-                    F.transform("features", lambda v: v.cast("double")).alias("features")))
-
-
-def dot(a: Column, b: Column) -> Column:
-    """Dot product of two equal-length double arrays, in double precision."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
-
-
-def top_candidates(model: ALSModel, index: DataFrame, k: int = 50) -> DataFrame:
-    """(user_id, rank, post_id, score): the ``k`` best posts per trained user,
-    seen posts included.
-
-    MLlib's blocked top-k picks each user's candidates; their scores are then
-    recomputed in double precision as the dot product of the two factor
-    vectors, and ranks follow that score (ties by smaller post id).  A popular
-    post sits in most users' lists, so post factors (bounded by the number of
-    trained posts, which is counted) are broadcast rather than shuffled.
-    """
-    flat = model.recommendForAllUsers(k).select(
-        F.col("user_idx").alias("__u"), F.explode("recommendations.post_idx").alias("__p"))
-    users = factor_table(model, index, "user").select(
-        F.col("idx").alias("__u"), F.col("id").alias("user_id"), F.col("features").alias("__x"))
-    posts = factor_table(model, index, "post").select(
-        F.col("idx").alias("__p"), F.col("id").alias("post_id"), F.col("features").alias("__y"))
-    posts_info = index_summary(index)["post"]
-    scored = join_bounded(flat.join(users, "__u"), posts, "__p", small_rows=posts_info["ids"],
-                          hot=posts_info["hot"])
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("post_id"))
-    return (scored.select("user_id", "post_id", dot(F.col("__x"), F.col("__y")).alias("score"))
-            .select("user_id", F.row_number().over(w).cast("int").alias("rank"), "post_id", "score"))
-
-
-def index_summary(index: DataFrame, share: float = 0.01) -> dict:
-    """Per kind: number of ids and the hot ids (those holding at least
-    ``share`` of the rating rows).  Ids are numbered by frequency, so hot ids
-    are among the first ``1/share`` indices: a bounded list."""
-    totals = {r["kind"]: (r["ids"], r["rows"]) for r in
-              index.groupBy("kind").agg(F.count(F.lit(1)).alias("ids"),
-                                        F.sum("frequency").alias("rows")).collect()}
-    first = index.where(F.col("idx") < int(1 / share)).select("kind", "id", "frequency").collect()
-    out = {}
-    for kind in ("user", "post"):
-        ids, rows = totals.get(kind, (0, 0))
-        out[kind] = {"ids": ids, "hot": [r["id"] for r in first
-                                         if r["kind"] == kind and r["frequency"] >= share * rows]}
-    return out
-
-
-def candidate_lists(top: DataFrame) -> DataFrame:
-    """Top-k rows packed as one list per user, best first (the recommender's
-    raw output shape)."""
-    lists = top.groupBy("user_id").agg(F.array_sort(F.collect_list(
-        F.struct("rank", "post_id", "score"))).alias("__l"))
-    return lists.select("user_id", F.transform(
-        "__l", lambda c: F.struct(c["post_id"].alias("post_id"), c["score"].alias("score"))
-    ).alias("candidates"))
-
-
-def score_pairs(pairs: DataFrame, user_factors: DataFrame, post_factors: DataFrame) -> DataFrame:
-    """Score (user_id, post_id) pairs; pairs whose user or post was not trained
-    are dropped, not scored.  Distinct pairs per user are bounded by the number
-    of posts; pairs per post are not (a popular post is touched by most users),
-    so post factors are broadcast when their counted size allows."""
-    uf = user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("__uf"))
-    pf = post_factors.select(F.col("id").alias("post_id"), F.col("features").alias("__pf"))
-    with_users = pairs.join(uf, "user_id")
-    return (join_bounded(with_users, pf, "post_id")
-            .select("user_id", "post_id", dot(F.col("__uf"), F.col("__pf")).alias("score")))
-
-
-def implicit_objective(indexed: DataFrame, model: ALSModel, reg: float = 0.01,
-                       alpha: float = 1.0) -> DataFrame:
-    """The objective implicit ALS minimises, for a fitted model, as one row.
-
-    loss = sum over all (user, post) pairs of s^2
-         + sum over rating rows of [c1 s^2 - 2 p (1 + c1) s + p (1 + c1)]
-         + reg * (sum_u n_u |x_u|^2 + sum_i n_i |y_i|^2)
-    with s = x_u . y_i, c1 = alpha |r|, p = [r > 0] and n counting positive
-    rating rows.  For a pair rated once this is the familiar c (p - s)^2 with
-    confidence c = 1 + c1, and s^2 for unrated pairs; repeated rows add their
-    confidence, exactly as in the solver's normal equations, so each
-    alternating half-step can only lower it.
-
-    The all-pairs term is sum_u x_u' (Y'Y) x_u with the rank x rank Gram matrix
-    Y'Y aggregated over posts, so no (user, post) pair is ever enumerated.
-    """
-    uf = model.userFactors.select(F.col("id").alias("user_idx"),
-                                  F.transform("features", lambda v: v.cast("double")).alias("x"))
-    pf = model.itemFactors.select(F.col("id").alias("post_idx"),
-                                  F.transform("features", lambda v: v.cast("double")).alias("y"))
-    rank = model.rank
-    gram_cells = (pf.select(F.posexplode("y").alias("a", "ya"), "y")
-                  .select("a", F.posexplode("y").alias("b", "yb"), "ya")
-                  .groupBy("a", "b").agg(F.sum(F.col("ya") * F.col("yb")).alias("g")))
-    # rank x rank values: a bounded, tiny array carried to every task as a literal.
-    gram = [0.0] * (rank * rank)
-    for row in gram_cells.collect():
-        gram[row["a"] * rank + row["b"]] = row["g"]
-    g = F.array(*[F.lit(v) for v in gram])
-    idx = F.sequence(F.lit(0), F.lit(rank - 1))
-    quad = F.aggregate(idx, F.lit(0.0), lambda acc, a: acc + F.col("x")[a] * F.aggregate(
-        idx, F.lit(0.0), lambda acc2, b: acc2 + g[a * rank + b] * F.col("x")[b]))
-    all_pairs = uf.agg(F.sum(quad).alias("v"))
-
-    scored = (indexed.select("user_idx", "post_idx", "rating").join(uf, "user_idx").join(pf, "post_idx")
-              .withColumn("s", dot(F.col("x"), F.col("y"))))
-    c1 = F.lit(alpha) * F.abs(F.col("rating"))
-    p = F.when(F.col("rating") > 0, 1.0).otherwise(0.0)
-    s_ = F.col("s")
-    observed = scored.agg(F.sum(c1 * s_ * s_ - 2 * p * (1 + c1) * s_ + p * (1 + c1)).alias("v"))
-    sq = lambda col: F.aggregate(F.col(col), F.lit(0.0), lambda acc, v: acc + v * v)
-    pos = indexed.where(F.col("rating") > 0)
-    reg_users = (pos.groupBy("user_idx").count().join(uf, "user_idx")
-                 .agg(F.sum(F.col("count") * sq("x")).alias("v")))
-    reg_posts = (pos.groupBy("post_idx").count().join(pf, "post_idx")
-                 .agg(F.sum(F.col("count") * sq("y")).alias("v")))
-    parts = {"all_pairs": all_pairs, "observed": observed, "reg_users": reg_users, "reg_posts": reg_posts}
-    long = None
-    for name, df in parts.items():
-        df = df.select(F.lit(name).alias("part"), F.coalesce("v", F.lit(0.0)).alias("v"))
-        long = df if long is None else long.unionByName(df)
-    pick = lambda name: F.sum(F.when(F.col("part") == name, F.col("v")))
-    data = pick("all_pairs") + pick("observed")
-    penalty = F.lit(reg) * (pick("reg_users") + pick("reg_posts"))
-    return long.agg(data.alias("data_loss"), penalty.alias("reg_loss"), (data + penalty).alias("loss"))

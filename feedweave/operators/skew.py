@@ -46,16 +46,5 @@ def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner
     return hot_part.unionByName(cold_part)
 
 
-# Largest number of rows of a small side that is broadcast after counting it.
+# Largest number of rows of a small side (counted first) that is broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
-
-
-def join_bounded(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                 small_rows: int | None = None, hot: list | None = None) -> DataFrame:
-    """Join ``big`` to a side that is usually small: broadcast it when its
-    counted size is at most ``MAX_BROADCAST_ROWS``, otherwise split the hot
-    keys of ``big`` out of the shuffle join."""
-    rows = small.count() if small_rows is None else small_rows
-    if rows <= MAX_BROADCAST_ROWS:
-        return big.join(F.broadcast(small), key, how)
-    return split_hot_join(big, small, key, how, hot)

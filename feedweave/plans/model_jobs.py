@@ -6,9 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweave.operators import model
+from feedweave.operators import factorize, model
 from feedweave.operators.ratings import interaction_ratings
-from feedweave.session import checkpointed
 from feedweave.sources.tables import read_table
 
 SEED = 42
@@ -22,13 +21,9 @@ def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return interaction_ratings(events, read_table(spark, tables_dir, "accounts", ["user_id"]))
 
 
-def _fit(spark: SparkSession, tables_dir: str, max_iter: int = ITERATIONS):
-    ratings = _ratings(spark, tables_dir)
-    index = model.index_ids(ratings)
-    # Materialise the solver's input once in the shared checkpoint folder: the
-    # fit reads it several times and restarts from it if an executor is lost.
-    indexed = checkpointed(model.indexed_ratings(ratings, index))
-    return model.train_implicit_als(indexed, SEED, RANK, max_iter, REG), index, indexed
+def _fit(spark: SparkSession, tables_dir: str, track_loss: bool = False):
+    return factorize.train_pairs(_ratings(spark, tables_dir), SEED, RANK, ITERATIONS, REG,
+                                 track_loss=track_loss)
 
 
 def index_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,45 +33,31 @@ def index_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_implicit_als(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the model and return its factors: (kind, id, features)."""
-    fitted, index, _ = _fit(spark, tables_dir)
-    users = model.factor_table(fitted, index, "user").select(F.lit("user").alias("kind"), "id", "features")
-    posts = model.factor_table(fitted, index, "post").select(F.lit("post").alias("kind"), "id", "features")
+    fitted = _fit(spark, tables_dir)
+    users = fitted.users.select(F.lit("user").alias("kind"), "id", F.col("f").alias("features"))
+    posts = fitted.posts.select(F.lit("post").alias("kind"), "id", F.col("f").alias("features"))
     return users.unionByName(posts)
 
 
 def als_top_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 best-scored posts per trained member."""
-    fitted, index, _ = _fit(spark, tables_dir)
-    return model.top_candidates(fitted, index, 50)
+    return factorize.top_k(_fit(spark, tables_dir), 50)
 
 
 def score_user_post_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model scores of every (user, post) pair seen in the log whose user and
     post were both trained."""
-    fitted, index, _ = _fit(spark, tables_dir)
     pairs = (read_table(spark, tables_dir, "post_events", ["user_id", "post_id"])
              .where(F.col("user_id").isNotNull() & F.col("post_id").isNotNull()).distinct())
-    return model.score_pairs(pairs, model.factor_table(fitted, index, "user"),
-                             model.factor_table(fitted, index, "post"))
+    return factorize.score_pairs(pairs, _fit(spark, tables_dir))
 
 
 def als_training_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The implicit objective after each alternating iteration.
-
-    A fit with the same seed and ``k`` iterations holds the factors after the
-    k-th iteration of a longer run, so each point is one fit; the objective is
-    evaluated without enumerating all (user, post) pairs.
-    """
-    ratings = _ratings(spark, tables_dir)
-    index = model.index_ids(ratings)
-    indexed = checkpointed(model.indexed_ratings(ratings, index))
-    rows = None
-    for k in range(1, ITERATIONS + 1):
-        fitted = model.train_implicit_als(indexed, SEED, RANK, k, REG)
-        loss = model.implicit_objective(indexed, fitted, REG).select(
-            F.lit(k).alias("iteration"), "data_loss", "reg_loss", "loss")
-        rows = loss if rows is None else rows.unionByName(loss)
-    return rows
+    """The implicit objective after each alternating iteration (one fit; the
+    objective is evaluated without enumerating all (user, post) pairs)."""
+    fitted = _fit(spark, tables_dir, track_loss=True)
+    rows = [(i + 1, l["data_loss"], l["reg_loss"], l["loss"]) for i, l in enumerate(fitted.losses)]
+    return spark.createDataFrame(rows, "iteration int, data_loss double, reg_loss double, loss double")
 
 
 # Same rating rules as the interaction-rating table; indices by frequency

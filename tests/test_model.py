@@ -1,9 +1,12 @@
-"""Id indexing, ALS properties and the objective on the sf0.01 ratings."""
+"""Id indexing and the pair-based implicit ALS: laws, repeatability, the
+objective, and the solved vectors against normal equations built from rows."""
 
+import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from feedweave.operators import model
+from feedweave.operators import factorize, model
 from feedweave.operators.ratings import interaction_ratings
 
 
@@ -29,77 +32,99 @@ def fitted(spark, sf001):
     events = spark.read.parquet(f"{sf001}/post_events.parquet")
     accounts = spark.read.parquet(f"{sf001}/accounts.parquet")
     ratings = interaction_ratings(events, accounts).checkpoint()
-    index = model.index_ids(ratings).checkpoint()
-    indexed = model.indexed_ratings(ratings, index)
-    return ratings, index, indexed, model.train_implicit_als(indexed, 42)
+    return ratings, factorize.train_pairs(ratings, 42, track_loss=True)
 
 
 def test_top_candidates_laws(spark, fitted):
-    ratings, index, _, als = fitted
-    top = model.top_candidates(als, index, 50).cache()
-    trained = ratings.select("user_id").distinct()
+    ratings, als = fitted
+    top = factorize.top_k(als, 50).cache()
     posts = ratings.select("post_id").distinct().count()
     per_user = top.groupBy("user_id").agg(F.count("*").alias("n"), F.countDistinct("post_id").alias("d"),
                                           F.min("rank").alias("lo"), F.max("rank").alias("hi"))
-    assert per_user.count() == trained.count()
+    assert per_user.count() == ratings.select("user_id").distinct().count()
     k = min(50, posts)
     assert per_user.where((F.col("n") != k) | (F.col("d") != k) | (F.col("lo") != 1)
                           | (F.col("hi") != k)).count() == 0
-    from pyspark.sql import Window
     w = Window.partitionBy("user_id").orderBy("rank")
-    worse = top.withColumn("prev", F.lag("score").over(w)).where(F.col("score") > F.col("prev"))
-    assert worse.count() == 0
+    assert top.withColumn("prev", F.lag("score").over(w)).where(F.col("score") > F.col("prev")).count() == 0
     assert top.where(F.isnan("score") | F.col("score").isNull()).count() == 0
-    # score equals the factors' dot product
-    uf = model.factor_table(als, index, "user").withColumnRenamed("id", "user_id")
-    pf = model.factor_table(als, index, "post").withColumnRenamed("id", "post_id")
-    again = model.score_pairs(top.select("user_id", "post_id"), uf.withColumnRenamed("user_id", "id"),
-                              pf.withColumnRenamed("post_id", "id"))
+    again = factorize.score_pairs(top.select("user_id", "post_id"), als)
     diff = top.join(again.withColumnRenamed("score", "s2"), ["user_id", "post_id"])
-    assert diff.where(F.abs(F.col("score") - F.col("s2")) > 1e-12).count() == 0
+    assert diff.count() == top.count()
+    assert diff.where(F.col("score") != F.col("s2")).count() == 0
+
+
+def test_top_candidates_are_the_best_posts(spark, fitted):
+    _, als = fitted
+    x = {r.id: np.array(r.f) for r in als.users.limit(20).collect()}
+    y = {r.id: np.array(r.f) for r in als.posts.collect()}
+    top = factorize.top_k(als, 5).where(F.col("user_id").isin(list(x))).collect()
+    for u in x:
+        best = sorted(y, key=lambda p: (-float(x[u] @ y[p]), p))[:5]
+        got = [r.post_id for r in sorted((r for r in top if r.user_id == u), key=lambda r: r.rank)]
+        assert got == best
 
 
 def test_same_seed_same_model(spark, fitted):
-    ratings, index, indexed, als = fitted
-    again = model.train_implicit_als(indexed.repartition(3), 42)
-    a = model.top_candidates(als, index, 10)
-    b = model.top_candidates(again, index, 10)
-    assert a.exceptAll(b).count() == 0
-
-
-def test_objective_decreases(spark, fitted):
-    _, _, indexed, _ = fitted
-    losses = []
-    for k in (1, 2, 3, 4, 5):
-        als = model.train_implicit_als(indexed, 42, max_iter=k)
-        losses.append(model.implicit_objective(indexed, als).first()["loss"])
+    ratings, als = fitted
+    again = factorize.train_pairs(ratings.repartition(3), 42)
+    a = factorize.top_k(als, 10)
+    b = factorize.top_k(again, 10)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_objective_never_rises(fitted):
+    _, als = fitted
+    losses = [l["loss"] for l in als.losses]
+    assert len(losses) == 5
     assert all(a >= b for a, b in zip(losses, losses[1:])), losses
 
 
-def test_objective_matches_brute_force(spark):
-    # Made-up ratings small enough to enumerate every (user, post) pair.
+def _rows():
+    # Made-up ratings with repeats, zero ratings and several ratings per pair.
     rows = [(u, p, float((u * p) % 3)) for u in range(12) for p in range(15) if (u + p) % 4 == 0]
-    rows += [(0, 0, 1.0), (0, 0, 2.0)]
+    return rows + [(0, 0, 1.0), (0, 0, 2.0), (1, 3, 0.1)]
+
+
+def test_solved_vectors_satisfy_row_level_equations(spark):
+    rows = _rows()
+    ratings = spark.createDataFrame(rows, "user_id bigint, post_id bigint, rating double")
+    als = factorize.train_pairs(ratings, 7, rank=3, max_iter=2, reg=0.01)
+    x = {r.id: np.array(r.f) for r in als.users.collect()}
+    y = {r.id: np.array(r.f) for r in als.posts.collect()}
+    gram = sum(np.outer(v, v) for v in y.values())
+    for u in x:
+        m = gram.copy()
+        b = np.zeros(3)
+        n = 0
+        for uu, p, r in rows:
+            if uu != u:
+                continue
+            m += abs(r) * np.outer(y[p], y[p])
+            if r > 0:
+                b += (1 + r) * y[p]
+                n += 1
+        m += 0.01 * n * np.eye(3)
+        assert np.allclose(m @ x[u], b, atol=1e-9), u
+
+
+def test_objective_matches_brute_force(spark):
+    rows = _rows()
     ratings = spark.createDataFrame(rows, "user_id bigint, post_id bigint, rating double")
-    index = model.index_ids(ratings)
-    indexed = model.indexed_ratings(ratings, index)
-    als = model.train_implicit_als(indexed, 7, rank=3, max_iter=2, blocks=2)
-    got = model.implicit_objective(indexed, als, reg=0.01).first()
-    x = {r.id: [float(v) for v in r.features] for r in als.userFactors.collect()}
-    y = {r.id: [float(v) for v in r.features] for r in als.itemFactors.collect()}
-    obs = [(r.user_idx, r.post_idx, r.rating) for r in indexed.collect()]
-    s = lambda u, p: sum(a * b for a, b in zip(x[u], y[p]))
+    als = factorize.train_pairs(ratings, 7, rank=3, max_iter=2, reg=0.01, track_loss=True)
+    got = als.losses[-1]
+    x = {r.id: np.array(r.f) for r in als.users.collect()}
+    y = {r.id: np.array(r.f) for r in als.posts.collect()}
+    s = lambda u, p: float(x[u] @ y[p])
     data = sum(s(u, p) ** 2 for u in x for p in y)
-    for u, p, r in obs:
+    nu, ni = {}, {}
+    for u, p, r in rows:
         c1, pref = abs(r), (1.0 if r > 0 else 0.0)
         data += c1 * s(u, p) ** 2 - 2 * pref * (1 + c1) * s(u, p) + pref * (1 + c1)
-    nu = {}
-    ni = {}
-    for u, p, r in obs:
         if r > 0:
             nu[u] = nu.get(u, 0) + 1
             ni[p] = ni.get(p, 0) + 1
-    reg = 0.01 * (sum(n * sum(v * v for v in x[u]) for u, n in nu.items())
-                  + sum(n * sum(v * v for v in y[p]) for p, n in ni.items()))
+    reg = 0.01 * (sum(n * float(x[u] @ x[u]) for u, n in nu.items())
+                  + sum(n * float(y[p] @ y[p]) for p, n in ni.items()))
     assert got["data_loss"] == pytest.approx(data, rel=1e-9)
     assert got["reg_loss"] == pytest.approx(reg, rel=1e-9)
