@@ -128,3 +128,21 @@ def test_objective_matches_brute_force(spark):
                   + sum(n * float(y[p] @ y[p]) for p, n in ni.items()))
     assert got["data_loss"] == pytest.approx(data, rel=1e-9)
     assert got["reg_loss"] == pytest.approx(reg, rel=1e-9)
+
+
+def test_large_side_paths_match(spark, monkeypatch):
+    # Force the paths taken when a side is too large to broadcast.
+    rows = _rows()
+    ratings = spark.createDataFrame(rows, "user_id bigint, post_id bigint, rating double")
+    small = factorize.train_pairs(ratings, 7, rank=3, max_iter=2)
+    monkeypatch.setattr(factorize, "MAX_BROADCAST_ROWS", 0)
+    big = factorize.train_pairs(ratings, 7, rank=3, max_iter=2)
+    again = factorize.train_pairs(ratings, 7, rank=3, max_iter=2)
+    xs = {r.id: np.array(r.f) for r in small.users.collect()}
+    xb = {r.id: np.array(r.f) for r in big.users.collect()}
+    assert xs.keys() == xb.keys()
+    assert all(np.allclose(xs[u], xb[u], atol=1e-9) for u in xs)
+    assert big.users.exceptAll(again.users).count() == 0
+    a = factorize.top_k(small, 4, chunk_rows=4)
+    b = factorize.top_k(small, 4)
+    assert a.select("user_id", "rank", "post_id").exceptAll(b.select("user_id", "rank", "post_id")).count() == 0
