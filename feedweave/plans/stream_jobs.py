@@ -85,10 +85,11 @@ def stream_clean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-ratings")
     events = parse_event_payloads(_topic_stream(spark, tables_dir))
     accounts = read_table(spark, tables_dir, "accounts", ["user_id"])
-    # Members sending a large share of the backlog, sampled from it as a batch.
-    backlog = parse_event_payloads(read_table(spark, tables_dir, "topic_messages", ["value", "partition",
-                                                                                    "offset", "timestamp"]))
-    hot = hot_keys(backlog, "user_id")
+    # Members sending a large share of the backlog: a seeded 1% sample of the
+    # raw records is parsed (not the whole backlog) and counted.
+    sample = (read_table(spark, tables_dir, "topic_messages", ["value", "partition", "offset", "timestamp"])
+              .sample(fraction=0.01, seed=17))
+    hot = hot_keys(parse_event_payloads(sample), "user_id", fraction=1.0)
     q = streams.start_clean_ratings(events, accounts, f"{work}/ratings", f"{work}/checkpoints/ratings",
                                     trigger=DRAIN, hot_users=hot)
     streams.await_all([q])
