@@ -6,13 +6,17 @@ derives the columns that its report needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweave.llm import exact_dedup, packing, token_counts, url_filters, vocabulary
+from feedweave.llm import (exact_dedup, html_extraction, language_model, packing,
+                           piece_encoding, quality_classifier, quality_rules,
+                           simhash_dedup, token_counts, url_filters, vocabulary)
+from feedweave.session import checkpointed
 from feedweave.sources.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 URL_RULES = [
     ("allow", "com", "/"),
@@ -23,6 +27,75 @@ URL_RULES = [
 ]
 
 
+# Labelled rows whose id falls into this one of five folds are never trained on.
+QUALITY_FOLDS = 5
+GOOD_FROM_SCORE = 0.3
+
+
+def id_fold(doc_id: Column, folds: int) -> Column:
+    """Fold of a document by the CRC-32 of its id as text."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    measured = checkpointed(docs.select("doc_id", quality_rules.measures(F.col("text")).alias("m")))
+    good = quality_rules.good_labels(read_table(spark, tables_dir, "labels"))
+    cutoffs = quality_rules.choose_cutoffs(measured.join(good, "doc_id"))
+    m = F.col("m")
+    return measured.select("doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines",
+                           "m.n_repeat_words", quality_rules.fails_base(m).alias("base_failed"),
+                           quality_rules.passes(m, cutoffs).alias("kept"))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
+    """``docs`` plus the quality score ``name`` of a model that never saw the held-out fold."""
+    model = quality_classifier.train(docs, labels.where(id_fold(F.col("doc_id"), QUALITY_FOLDS) != 0))
+    return docs.withColumn(name, quality_classifier.quality_score(F.col("text"), model))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, and whether its fold was held out."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    scored = score_quality(docs, read_table(spark, tables_dir, "labels"), name="score")
+    return scored.select(
+        "doc_id", F.coalesce(id_fold(F.col("doc_id"), QUALITY_FOLDS) == 0, F.lit(False)).alias("held_out"),
+        "score", (F.col("score") >= GOOD_FROM_SCORE).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return (simhash_dedup.near_duplicates(docs, shingle_words=4, radius=4)
+            .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a unigram and a recurrent
+    model, learned without one fold of seven."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    held_out = F.coalesce(id_fold(F.col("doc_id"), 7) == 2, F.lit(False))
+    return (language_model.score_documents(docs, in_training=~held_out)
+            .withColumn("held_out", held_out)
+            .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page, and its length in code points."""
+    pages = read_table(spark, tables_dir, "pages", ["page_id", "url", "html"])
+    return (html_extraction.extract_text(pages)
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as ids of a 32,000-piece vocabulary."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    pieces = piece_encoding.piece_table(spark, vocabulary.default_path(PIECE_VOCABULARY))
+    return (piece_encoding.encode(docs, pieces)
+            .select("doc_id", F.size("ids").alias("n_pieces"), F.col("ids").alias("piece_ids")))
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     pages = read_table(spark, tables_dir, "pages", ["page_id", "url"])
