@@ -63,31 +63,38 @@ def lattice(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
     return words.join(found, "word", "left")
 
 
+def _bind(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` evaluated once; inside lambda functions an
+    expression is otherwise evaluated wherever it is mentioned."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def segment(word: Column, edges: Column, first_byte: int) -> Column:
     """Piece ids of a word from its lattice; the 256 bytes have consecutive ids
     from ``first_byte`` on."""
     edges = F.coalesce(edges, F.array().cast("array<struct<cost: double, start: int, end: int, id: int>>"))
+    longer = F.filter(edges, lambda e: e["end"] > e["start"] + 1)
 
-    def merge(bounds: Column, _: Column) -> Column:
-        spanning = F.filter(edges, lambda e: (F.array_position(bounds, e["start"]) > 0)
-                            & (F.array_position(bounds, e["end"])
-                               == F.array_position(bounds, e["start"]) + 2))
-        best = F.get(spanning, F.lit(0))
-        return F.when(best.isNull(), bounds).otherwise(
-            F.filter(bounds, lambda b: (b <= best["start"]) | (b >= best["end"])))
-
-    bounds = F.aggregate(F.sequence(F.lit(1), F.length(word)), F.sequence(F.lit(1), F.length(word) + 1), merge)
+    def merge(bounds: Column, candidates: Column) -> Column:
+        spanning = F.filter(candidates, lambda e: _bind(
+            F.array_position(bounds, e["start"]),
+            lambda at: (at > 0) & (F.try_element_at(bounds, (at + 2).cast("int")) == e["end"])))
+        return _bind(F.get(spanning, F.lit(0)), lambda best: F.when(best.isNull(), bounds).otherwise(
+            F.filter(bounds, lambda b: (b <= best["start"]) | (b >= best["end"]))))
 
-    def ids(start: Column, i: Column) -> Column:
-        end = F.coalesce(F.get(bounds, i + 1), start)
+    def ids(start: Column, end: Column) -> Column:
         known = F.filter(edges, lambda e: (e["start"] == start) & (e["end"] == end))
         raw = F.hex(F.encode(F.substring(word, start, F.lit(1)), "UTF-8"))
         unknown = F.transform(F.sequence(F.lit(1), F.length(raw), F.lit(2)),
                               lambda k: F.conv(F.substring(raw, k, F.lit(2)), 16, 10).cast("int") + first_byte)
-        return F.when(end == start, F.array().cast("array<int>")).when(
-            F.size(known) > 0, F.array(F.get(known, F.lit(0))["id"])).otherwise(unknown)
+        return _bind(F.get(known, F.lit(0))["id"],
+                     lambda piece: F.when(piece.isNotNull(), F.array(piece)).otherwise(unknown))
 
-    return F.flatten(F.transform(bounds, ids))
+    bounds = _bind(longer, lambda candidates: F.aggregate(
+        F.sequence(F.lit(1), F.length(word)), F.sequence(F.lit(1), F.length(word) + 1),
+        lambda bounds, _: merge(bounds, candidates)))
+    return _bind(bounds, lambda ends: F.flatten(F.zip_with(
+        F.slice(ends, F.lit(1), F.size(ends) - 1), F.slice(ends, F.lit(2), F.size(ends) - 1), ids)))
 
 
 def encode(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -95,8 +102,9 @@ def encode(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col:
     or null text has none.  Repeated ids stay separate rows."""
     longest, first_byte = pieces.agg(
         F.max(F.length("piece")), F.min(F.when(F.col("piece").isNull() & (F.col("bytes") == "00"), F.col("id")))).first()
-    placed = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col),
-                         F.posexplode_outer(word_parts(F.col(text_col))).alias("place", "word"))
+    placed = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col),
+                          word_parts(F.col(text_col)).alias("words"))
+              .select("row", id_col, F.posexplode_outer("words").alias("place", "word")))
     words = placed.select("word").where("word is not null").distinct()
     segmented = checkpointed(lattice(words, pieces, longest)
                              .select("word", segment(F.col("word"), F.col("edges"), first_byte).alias("ids")))
@@ -109,8 +117,8 @@ def encode(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col:
 
 def decode(encoded: DataFrame, pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``(id_col, text)`` from ``encoded(id_col, ids)``."""
-    placed = encoded.select(F.monotonically_increasing_id().alias("row"), F.col(id_col),
-                            F.posexplode_outer("ids").alias("place", "id"))
+    placed = (encoded.select(F.monotonically_increasing_id().alias("row"), id_col, "ids")
+              .select("row", id_col, F.posexplode_outer("ids").alias("place", "id")))
     parts = F.sort_array(F.collect_list(F.struct("place", "bytes")))
     raw = F.unhex(F.array_join(F.transform(parts, lambda p: p["bytes"]), ""))
     return (placed.join(F.broadcast(pieces.select("id", "bytes")), "id", "left").groupBy("row", id_col)
