@@ -15,14 +15,18 @@ def decode_body(value: Column | str = "value") -> Column:
 def parse_payload(body: Column | str = "body") -> Column:
     """Parse a body against the fixed payload schema.
 
-    Permissive: a body that is not a complete JSON object yields a struct whose
-    six fields are all null; a mistyped field (quoted, fractional or oversized
+    Permissive: a body that is not exactly one complete JSON object (text after
+    it, two objects, single quotes) yields a struct whose six fields are all null; a mistyped field (quoted, fractional or oversized
     integer, scalar in place of the tag array) is null on its own; a number in a
     text field becomes its text.  Keys match case-sensitively and unknown keys
     are ignored.
     """
     col = F.col(body) if isinstance(body, str) else body
-    return F.from_json(col, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
+    # The parser stops after the first value, so what follows it is found by
+    # counting the elements of the body put into an array.
+    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    return F.from_json(F.when(alone, col).when(col.isNotNull(), F.lit("")), PAYLOAD_SCHEMA,
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 def encode_payload(prefix: str = "") -> Column:

@@ -1,17 +1,14 @@
-"""The topic catalog: a small table of titles and tags, broadcast to joins."""
+"""The topic catalog: usually a small table of titles and tags."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# The catalog holds a few thousand titles at most; anything larger is not a
-# catalog and must not be broadcast.
-MAX_CATALOG_ROWS = 100_000
+# Catalogs up to this many rows are broadcast to joins; larger ones are shuffled.
+MAX_BROADCAST_CATALOG = 100_000
 
 
-def checked_catalog_size(catalog: DataFrame) -> int:
-    """Number of catalog rows, refusing tables too large to broadcast."""
-    rows = catalog.count()
-    if rows > MAX_CATALOG_ROWS:
-        raise ValueError(f"catalog has {rows} rows; at most {MAX_CATALOG_ROWS} can be broadcast")
-    return rows
+def catalog_side(titles: DataFrame, rows: int) -> DataFrame:
+    """``titles`` as the side of a join, broadcast when ``rows`` allow it."""
+    return F.broadcast(titles) if rows <= MAX_BROADCAST_CATALOG else titles

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweave.functions.payload import decode_body, encode_payload, parse_payload
-from feedweave.operators.catalog import checked_catalog_size
+from feedweave.operators.catalog import catalog_side
 from feedweave.schemas import EVENT_LOG_COLUMNS, PAYLOAD_FIELDS
 
 
@@ -71,10 +71,9 @@ def enrich_from_catalog(events: DataFrame, catalog: DataFrame, block: int = 20,
 
     Topic ``i`` owns posts ``block*i + 1`` to ``block*i + block``; posts at or
     below 0 and beyond the catalog have no owner (null name and tags).  A topic
-    without tags is labelled ``default_tags``.  The catalog is small and of
-    bounded size, so it is broadcast and the range lookup becomes an equi-join.
+    without tags is labelled ``default_tags``.  The owner's
+    number follows from the post id, so the range lookup becomes an equi-join.
     """
-    checked_catalog_size(catalog)
     fallback = F.array(*[F.lit(t) for t in default_tags])
     topics = catalog.select(
         F.col("topic_index").cast("bigint").alias("__owner"),
@@ -84,7 +83,7 @@ def enrich_from_catalog(events: DataFrame, catalog: DataFrame, block: int = 20,
     owned = events.where(F.col("post_id").isNotNull()).select(
         "source_partition", "source_offset", "post_id",
         F.floor((F.col("post_id") - 1) / F.lit(block)).cast("bigint").alias("__owner"))
-    return (owned.join(F.broadcast(topics), "__owner", "left")
+    return (owned.join(catalog_side(topics, catalog.count()), "__owner", "left")
             .select("source_partition", "source_offset", "post_id", "catalog_name", "catalog_tags"))
 
 

@@ -90,11 +90,9 @@ def cold_start_users(accounts: DataFrame, events: DataFrame) -> DataFrame:
     """Registered members without a usable interaction, with how many stored
     rows of any kind they have.  They cannot be trained and get the default
     feed."""
-    members = registered_user_ids(accounts)
-    usable = (events.where(F.col("post_id").isNotNull() & (F.col("post_id") != -1))
-              .select("user_id").where(F.col("user_id").isNotNull()).distinct())
+    usable = F.coalesce((F.col("post_id") != -1).cast("int"), F.lit(0))
     stored = (events.where(F.col("user_id").isNotNull()).groupBy("user_id")
-              .agg(F.count(F.lit(1)).alias("stored_events")))
-    cold = members.join(usable, "user_id", "left_anti")
-    return (cold.join(stored, "user_id", "left")
+              .agg(F.count(F.lit(1)).alias("stored_events"), F.max(usable).alias("__usable")))
+    return (registered_user_ids(accounts).join(stored, "user_id", "left")
+            .where(F.coalesce("__usable", F.lit(0)) == 0)
             .select("user_id", F.coalesce("stored_events", F.lit(0)).cast("bigint").alias("stored_events")))

@@ -123,19 +123,20 @@ def upsert_recommendations(stored: DataFrame, updates: DataFrame) -> DataFrame:
     and users without an update stay as they are; new users are inserted with a
     null doc_id.  Applying the same updates twice gives the same table.
     """
-    targets = stored.groupBy("user_id").agg(F.min("doc_id").alias("doc_id"))
+    # Inserted documents have no doc_id yet, so presence needs a flag of its own.
+    targets = stored.groupBy("user_id").agg(F.min("doc_id").alias("__target"), F.lit(True).alias("__stored"))
     upd = updates.select("user_id", F.col("tags").alias("__tags"),
                          F.col("recommendations").alias("__recs"),
                          F.col("timestamp").alias("__ts"))
     routed = upd.join(targets, "user_id", "left")
-    replaced = stored.join(routed.where(F.col("doc_id").isNotNull()), ["user_id", "doc_id"], "left")
-    hit = F.col("__ts").isNotNull()
+    replaced = stored.join(routed.where("__stored"), "user_id", "left")
+    hit = F.col("__stored").isNotNull() & F.col("doc_id").eqNullSafe(F.col("__target"))
     merged = replaced.select(
         "doc_id", "user_id",
         F.when(hit, F.col("__tags")).otherwise(F.col("tags")).alias("tags"),
         F.when(hit, F.col("__recs")).otherwise(F.col("recommendations")).alias("recommendations"),
         F.when(hit, F.col("__ts")).otherwise(F.col("timestamp")).alias("timestamp"))
-    inserted = routed.where(F.col("doc_id").isNull()).select(
+    inserted = routed.where(F.col("__stored").isNull()).select(
         F.lit(None).cast("string").alias("doc_id"), "user_id", F.col("__tags").alias("tags"),
         F.col("__recs").alias("recommendations"), F.col("__ts").alias("timestamp"))
     return merged.unionByName(inserted)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweave.functions.hashing import seeded_md5
+from feedweave.operators.positions import with_positions
 from feedweave.operators.ratings import registered_user_ids
 
-# Largest id pool whose free ids are broadcast to the allocation join.
-MAX_BROADCAST_POOL = 5_000_000
-
 
 def used_user_ids(accounts: DataFrame) -> DataFrame:
     """Distinct ids in use."""
@@ -36,26 +34,17 @@ def new_usernames(requests: DataFrame, accounts: DataFrame) -> DataFrame:
             .select("request_id", "username"))
 
 
-def allocate_user_ids(accepted: DataFrame, free: DataFrame, seed: int = 42,
-                      pool_size: int | None = None) -> DataFrame:
+def allocate_user_ids(accepted: DataFrame, free: DataFrame, seed: int = 42) -> DataFrame:
     """Give the k-th accepted request (by request_id) the k-th free id, free ids
     being ordered by the MD5 of ``'seed:id'`` then id; null once ids run out.
 
-    Only as many requests as there are free ids can get one, so the numbering
-    covers at most ``pool_size`` requests (a distributed top-k) and the free
-    ids; both are bounded by the pool, which is what makes broadcasting them
-    safe.  All other requests get null.
+    Requests and ids are numbered in parallel and meet on their number, so
+    neither side has a size limit.
     """
-    if pool_size is None:
-        pool_size = MAX_BROADCAST_POOL
-    if pool_size > MAX_BROADCAST_POOL:
-        raise ValueError("id pool too large to allocate with a broadcast join")
-    ordered_ids = free.withColumn("__k", F.row_number().over(
-        Window.orderBy(seeded_md5(F.lit(seed), F.col("user_id")), F.col("user_id"))))
-    first = accepted.select("request_id").orderBy("request_id").limit(pool_size)
-    ordered_reqs = first.withColumn("__k", F.row_number().over(Window.orderBy("request_id")))
-    granted = ordered_reqs.join(ordered_ids, "__k").select("request_id", "user_id")
-    return (accepted.join(F.broadcast(granted), "request_id", "left")
+    numbered_ids = with_positions(free.select("user_id"),
+                                  [seeded_md5(F.lit(seed), F.col("user_id")), F.col("user_id")], "__k")
+    return (with_positions(accepted.select("request_id", "username"), [F.col("request_id")], "__k")
+            .join(numbered_ids, "__k", "left")
             .select("request_id", "username", F.col("user_id").cast("bigint")))
 
 
@@ -65,8 +54,7 @@ def register_users(requests: DataFrame, accounts: DataFrame, lo: int = 1, hi: in
     ``name_taken`` (the name exists, or an earlier request has it) or
     ``pool_exhausted``.  Names are checked before ids are allocated."""
     accepted = new_usernames(requests, accounts)
-    allocated = allocate_user_ids(accepted, free_user_ids(accounts, lo, hi), seed,
-                                  pool_size=hi - lo + 1)
+    allocated = allocate_user_ids(accepted, free_user_ids(accounts, lo, hi), seed)
     outcome = (F.when(F.col("__accepted").isNull(), "name_taken")
                .when(F.col("user_id").isNull(), "pool_exhausted")
                .otherwise("created"))

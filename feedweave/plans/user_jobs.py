@@ -28,8 +28,7 @@ def allocate_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A random free id for each accepted request, repeatable from the seed."""
     accounts = read_table(spark, tables_dir, "accounts", ["user_id", "username"])
     accepted = users.new_usernames(read_table(spark, tables_dir, "signup_requests"), accounts)
-    return users.allocate_user_ids(accepted, users.free_user_ids(accounts, POOL_LO, POOL_HI), SEED,
-                                   pool_size=POOL_HI - POOL_LO + 1)
+    return users.allocate_user_ids(accepted, users.free_user_ids(accounts, POOL_LO, POOL_HI), SEED)
 
 
 def register_users(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,15 +1,13 @@
 """Run folders: tables without in-place update are rewritten whole, one folder
 per run, and readers take the newest complete one.
 
-A run folder is only visible once its write job committed (the committer moves
-files out of ``_temporary`` at commit), so a failed run is never read.  This
-assumes one writer per root.
+A run is complete once its folder holds the ``_SUCCESS`` marker that a finished
+write leaves.  This assumes one writer per root.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_run(df: DataFrame, root: str, run_id: int) -> str:
@@ -19,8 +17,17 @@ def write_run(df: DataFrame, root: str, run_id: int) -> str:
     return path
 
 
+def complete_runs(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the runs below ``root`` whose write finished, ascending."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/run=*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in found)
+
+
 def read_latest_run(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed run below ``root`` (run column dropped)."""
-    runs = spark.read.parquet(root)
-    newest = runs.agg(F.max("run")).first()[0]
-    return runs.where(F.col("run") == newest).drop("run")
+    """The newest complete run below ``root``; runs still being written, or
+    left by a failed job, are ignored."""
+    runs = complete_runs(spark, root)
+    if not runs:
+        raise FileNotFoundError(f"no complete run below {root}")
+    return spark.read.parquet(f"{root.rstrip('/')}/run={runs[-1]}")

@@ -21,11 +21,11 @@ def test_allocation_is_distinct_and_repeatable(spark):
     accepted = users.new_usernames(requests, accounts)
     assert accepted.count() == 40
     free = users.free_user_ids(accounts, 1, 60)
-    a = users.allocate_user_ids(accepted, free, 42, pool_size=60)
+    a = users.allocate_user_ids(accepted, free, 42)
     ids = [r.user_id for r in a.collect() if r.user_id is not None]
     assert len(ids) == len(set(ids)) == 40
     assert set(ids) <= {r.user_id for r in free.collect()}
-    b = users.allocate_user_ids(accepted.repartition(5), free, 42, pool_size=60)
+    b = users.allocate_user_ids(accepted.repartition(5), free, 42)
     assert a.exceptAll(b).count() == 0
 
 
