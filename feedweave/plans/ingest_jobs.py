@@ -36,15 +36,18 @@ def dedupe_replayed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The compacted log is stored by UTC day (``event_date=...`` folders), so
     reports over a time range read only their days.  Rows are range-partitioned
-    by event time before the write, so each task covers a stretch of time and
-    writes about one file instead of one per day.
+    by event time once, which serves both the compaction and the write: each
+    task covers a stretch of time and writes about one file instead of one per
+    day.
     """
-    compacted = ingest.dedupe_replayed_events(read_table(spark, tables_dir, "post_events"))
+    by_time = (read_table(spark, tables_dir, "post_events")
+               .repartitionByRange("event_time", "source_partition", "source_offset"))
+    compacted = ingest.dedupe_replayed_events(by_time)
     out = new_work_dir(spark, "event-log-compacted")
     # No fixed partition count: adaptive execution merges small ranges, so
     # file sizes follow the data.
     (compacted.withColumn("event_date", day_of("event_time"))
-     .repartitionByRange("event_time").write.partitionBy("event_date").parquet(out))
+     .write.partitionBy("event_date").parquet(out))
     return spark.read.parquet(out).drop("event_date")
 
 
