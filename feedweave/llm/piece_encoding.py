@@ -3,8 +3,10 @@
 A text is cut into words, which no piece crosses.  Every distinct word becomes a
 lattice: its substrings up to the longest piece's length meet the piece table
 in an equi-join, and the matches are the lattice's edges.  A fold over each
-word then picks the segmentation.  Documents get theirs by joining their words
-to the segmented ones, so a word is worked out once for the whole corpus.
+word then picks the segmentation, once for the whole corpus.
+
+Documents take the commonest words from a table of bounded size that every task
+holds; only their other words are shuffled, to meet the segmented ones in a join.
 
 The vocabulary is a byte-pair one: its segmentation is not the path of the best
 total score but the result of merging neighbours, best piece first.  The fold
@@ -15,16 +17,29 @@ Characters without a piece are written as their UTF-8 bytes.
 
 from __future__ import annotations
 
+import re
+from array import array
+from heapq import heapify, heappop, heappush
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweave.session import checkpointed
+from feedweave.session import new_work_dir
 
 SPACE = "▁"
 # A run of spaces with the letters after it, or a line feed; joined, the parts
 # give the text again.
 WORD = f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n"
 
+# The table of common words holds at most this many words of at most this length.
+COMMON_WORDS = 200_000
+COMMON_LENGTH = 40
+
+# An edge is one number: its start times 2^20 plus its piece's id.
+ID_BITS = 20
+
 
 def piece_table(spark: SparkSession, path: str) -> DataFrame:
     """``(id, piece, score, bytes)`` of the model file at ``path``.  ``piece`` is
@@ -44,75 +59,157 @@ def piece_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, "id int, piece string, score double, bytes string")
 
 
-def word_parts(text: Column) -> Column:
-    """The words of a text; a text that isn't empty starts with a space."""
-    marked = F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))
-    return F.when(F.length(text) > 0, F.regexp_extract_all(marked, F.lit(f"({WORD})"), F.lit(1)))
+def marked_text(text: Column) -> Column:
+    """``text`` with visible spaces; one that isn't empty starts with a space."""
+    return F.when(F.length(text) > 0, F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))).otherwise("")
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """``(word, n)``: the distinct words of ``texts(marked)`` and how often they occur."""
+    words = F.regexp_extract_all("marked", F.lit(f"({WORD})"), F.lit(1))
+    return texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def lattice(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
-    """``words(word)`` with ``edges``: best first, every piece that occurs in the
-    word with its score, start, end and id."""
+    """``words(word, n)`` with ``edges``: every piece that occurs in the word.
+
+    The words are already spread by word, so grouping the edges moves no rows.
+    """
     last = F.length("word")
     spans = (words.withColumn("start", F.explode(F.sequence(F.lit(1), last)))
-             .withColumn("end", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, last + 1))))
-             .withColumn("piece", F.substring(F.col("word"), F.col("start"), F.col("end") - F.col("start"))))
-    edge = F.struct((-F.col("score")).alias("cost"), "start", "end", "id")
-    found = (spans.join(F.broadcast(pieces.where("piece is not null").select("piece", "score", "id")), "piece")
-             .groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges")))
-    return words.join(found, "word", "left")
-
-
-def _bind(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` evaluated once; inside lambda functions an
-    expression is otherwise evaluated wherever it is mentioned."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def segment(word: Column, edges: Column, first_byte: int) -> Column:
-    """Piece ids of a word from its lattice; the 256 bytes have consecutive ids
-    from ``first_byte`` on."""
-    edges = F.coalesce(edges, F.array().cast("array<struct<cost: double, start: int, end: int, id: int>>"))
-    longer = F.filter(edges, lambda e: e["end"] > e["start"] + 1)
-
-    def merge(bounds: Column, candidates: Column) -> Column:
-        spanning = F.filter(candidates, lambda e: _bind(
-            F.array_position(bounds, e["start"]),
-            lambda at: (at > 0) & (F.try_element_at(bounds, (at + 2).cast("int")) == e["end"])))
-        return _bind(F.get(spanning, F.lit(0)), lambda best: F.when(best.isNull(), bounds).otherwise(
-            F.filter(bounds, lambda b: (b <= best["start"]) | (b >= best["end"]))))
-
-    def ids(start: Column, end: Column) -> Column:
-        known = F.filter(edges, lambda e: (e["start"] == start) & (e["end"] == end))
-        raw = F.hex(F.encode(F.substring(word, start, F.lit(1)), "UTF-8"))
-        unknown = F.transform(F.sequence(F.lit(1), F.length(raw), F.lit(2)),
-                              lambda k: F.conv(F.substring(raw, k, F.lit(2)), 16, 10).cast("int") + first_byte)
-        return _bind(F.get(known, F.lit(0))["id"],
-                     lambda piece: F.when(piece.isNotNull(), F.array(piece)).otherwise(unknown))
-
-    bounds = _bind(longer, lambda candidates: F.aggregate(
-        F.sequence(F.lit(1), F.length(word)), F.sequence(F.lit(1), F.length(word) + 1),
-        lambda bounds, _: merge(bounds, candidates)))
-    return _bind(bounds, lambda ends: F.flatten(F.zip_with(
-        F.slice(ends, F.lit(1), F.size(ends) - 1), F.slice(ends, F.lit(2), F.size(ends) - 1), ids)))
-
-
-def encode(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+             .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), last + 1 - F.col("start")))))
+             .withColumn("piece", F.substring(F.col("word"), F.col("start"), F.col("length"))))
+    edge = F.shiftleft((F.col("start") - 1).cast("long"), ID_BITS) + F.col("id")
+    # One span of every word stays, so that words without any piece do too.
+    return (spans.join(F.broadcast(pieces.where("piece is not null").select("piece", "id")), "piece", "left")
+            .where("id is not null or (start = 1 and length = 1)")
+            .groupBy("word", "n").agg(F.collect_list(edge).alias("edges")))
+
+
+def merge_neighbours(word: str, edges: list[int], cost: list[float], length: list[int],
+                     first_byte: int) -> list[int]:
+    """Piece ids of ``word``: starting from single characters, the cheapest edge
+    that spans two neighbours joins them (the leftmost of equal ones) until none is left."""
+    piece_at = {}
+    for edge in edges:
+        start, piece = edge >> ID_BITS, edge & ((1 << ID_BITS) - 1)
+        piece_at[start, start + length[piece]] = piece
+    size = len(word)
+    end = list(range(1, size + 1))  # of the symbol that starts here; 0 once joined to the one before
+    before = list(range(-1, size))  # start of the symbol before the one that starts here
+    queue = [(cost[piece], start, stop) for (start, stop), piece in piece_at.items() if stop == start + 2]
+    heapify(queue)
+    while queue:
+        _, start, stop = heappop(queue)
+        middle = end[start]
+        if not middle or middle >= size or end[middle] != stop:
+            continue
+        end[start], end[middle], before[stop] = stop, 0, start
+        left = before[start]
+        for a, b in ((left, stop), (start, end[stop] if stop < size else 0)):
+            if a >= 0 and (a, b) in piece_at:
+                heappush(queue, (cost[piece_at[a, b]], a, b))
+    ids, start = [], 0
+    while start < size:
+        stop = end[start]
+        piece = piece_at.get((start, stop))
+        ids += [piece] if piece is not None else [first_byte + b for b in word[start:stop].encode()]
+        start = stop
+    return ids
+
+
+def segment(word: Column, edges: Column, cost: list[float], length: list[int], first_byte: int) -> Column:
+    """Piece ids of a word from its lattice.  ``cost`` and ``length`` are those
+    of each piece by id; the 256 bytes have consecutive ids from ``first_byte`` on."""
+
+    @F.arrow_udf("array<int>")
+    def fold(words: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array([merge_neighbours(w, e, cost, length, first_byte)
+                         for w, e in zip(words.to_pylist(), found.to_pylist())], pa.list_(pa.int32()))
+
+    return fold(word, edges)
+
+
+def _lists(values: pa.Array, ends: list[int]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), values)
+
+
+def encode_common(marked: Column, common) -> Column:
+    """``ids`` of a text's common words, and its ``other`` words with the places
+    in ``ids`` where theirs belong.  ``common`` is a broadcast dictionary."""
+
+    @F.arrow_udf("struct<ids: array<int>, other: array<string>, places: array<int>>")
+    def encode_known(texts: pa.Array) -> pa.Array:
+        known, words = common.value.get, re.compile(WORD)
+        ids, id_ends, other, places, other_ends = array("i"), [], [], [], []
+        for text in texts:
+            first = len(ids)
+            for word in words.findall(text.as_py()):
+                found = known(word)
+                if found is None:
+                    other.append(word)
+                    places.append(len(ids) - first)
+                else:
+                    ids.extend(found)
+            id_ends.append(len(ids))
+            other_ends.append(len(other))
+        return pa.StructArray.from_arrays(
+            [_lists(pa.array(np.frombuffer(ids, np.int32)), id_ends), _lists(pa.array(other, pa.string()), other_ends),
+             _lists(pa.array(places, pa.int32()), other_ends)], ["ids", "other", "places"])
+
+    return encode_known(marked)
+
+
+def insert_lists(ids: Column, places: Column, lists: Column) -> Column:
+    """``ids`` with each of ``lists`` put in at its place; no lists leave it as it is."""
+
+    @F.arrow_udf("array<int>")
+    def insert(ids: pa.Array, places: pa.Array, lists: pa.Array) -> pa.Array:
+        rows = []
+        for known, at, extra in zip(ids, places, lists):
+            known = known.values.to_numpy()
+            if extra.is_valid:
+                counts = extra.values.value_lengths().to_numpy()
+                known = np.insert(known, np.repeat(at.values.to_numpy(), counts), extra.values.flatten().to_numpy())
+            rows.append(known)
+        return pa.array(rows, pa.list_(pa.int32()))
+
+    return insert(ids, places, lists)
+
+
+def encode(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+           common_words: int = COMMON_WORDS) -> DataFrame:
     """``(id_col, ids)``: the piece ids of every row's text, in order; an empty
-    or null text has none.  Repeated ids stay separate rows."""
-    longest, first_byte = pieces.agg(
-        F.max(F.length("piece")), F.min(F.when(F.col("piece").isNull() & (F.col("bytes") == "00"), F.col("id")))).first()
-    placed = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col),
-                          word_parts(F.col(text_col)).alias("words"))
-              .select("row", id_col, F.posexplode_outer("words").alias("place", "word")))
-    words = placed.select("word").where("word is not null").distinct()
-    segmented = checkpointed(lattice(words, pieces, longest)
-                             .select("word", segment(F.col("word"), F.col("edges"), first_byte).alias("ids")))
+    or null text has none.  Repeated ids stay separate rows.
+
+    ``docs`` is read more than once and must give the same rows each time, as a
+    stored table does.  ``common_words`` only moves work, never the result.
+    """
+    spark = docs.sparkSession
+    by_id = pieces.select("id", "piece", "score", "bytes").orderBy("id").collect()  # the vocabulary: bounded
+    cost = [-(r.score or 0.0) for r in by_id]
+    length = [len(r.piece or "") for r in by_id]
+    first_byte = next((r.id for r in by_id if r.piece is None and r.bytes == "00"), 0)
+
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col),
+                        marked_text(F.col(text_col)).alias("marked"))
+    path = f"{new_work_dir(spark, 'piece-encoding')}/words"
+    (lattice(count_words(texts), pieces, max(length, default=1))
+     .select("word", "n", segment(F.col("word"), F.col("edges"), cost, length, first_byte).alias("ids"))
+     .write.parquet(path))
+    segmented = spark.read.parquet(path)
+    top = (segmented.where(F.length("word") <= COMMON_LENGTH).orderBy(F.desc("n"), "word")
+           .limit(common_words).select("word", "ids").toArrow())
+    common = spark.sparkContext.broadcast(
+        dict(zip(top["word"].to_pylist(), (array("i", ids) for ids in top["ids"].to_pylist()))))
+
+    parts = (texts.select("row", id_col, encode_common(F.col("marked"), common).alias("part"))
+             .select("row", id_col, "part.*"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))
-    return (placed.join(segmented, "word", "left").groupBy("row", id_col)
-            .agg(F.flatten(F.transform(in_order, lambda w: F.coalesce(w["ids"], F.array().cast("array<int>"))))
-                 .alias("ids"))
-            .drop("row"))
+    found = (parts.select("row", F.posexplode("other").alias("place", "word")).join(segmented, "word")
+             .groupBy("row").agg(F.transform(in_order, lambda w: w["ids"]).alias("found")))
+    return parts.join(found, "row", "left").select(
+        id_col, insert_lists(F.col("ids"), F.col("places"), F.col("found")).alias("ids"))
 
 
 def decode(encoded: DataFrame, pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -186,8 +186,12 @@ def test_pieces_equal_the_library_and_decode(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     texts = ["Hello world, the  quick   foxes", " lead", "a\nb\n\nc", "日本語 naïve 𝄞", "", None, "<s> hi"]
     pieces = piece_encoding.piece_table(spark, path)
-    encoded = piece_encoding.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), pieces)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    encoded = piece_encoding.encode(docs, pieces)
     ids = {r.doc_id: r.ids for r in encoded.collect()}
     assert ids == {i: library.encode(t or "") for i, t in enumerate(texts)}
+    joined = piece_encoding.encode(docs, pieces, common_words=2)
+    assert {r.doc_id: r.ids for r in joined.collect()} == ids
+    assert piece_encoding.encode(docs.limit(0), pieces).count() == 0
     back = {r.doc_id: r.text for r in piece_encoding.decode(encoded, pieces).collect()}
     assert back == {i: t or "" for i, t in enumerate(texts)}
