@@ -19,7 +19,10 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -71,19 +74,19 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def lattice(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
-    """``words(word, n)`` with ``edges``: every piece that occurs in the word.
+    """``(word, n, edge)``: one row for every piece that occurs in a word of
+    ``words(word, n)``; a word with none has a row with a null edge.
 
-    The words are already spread by word, so grouping the edges moves no rows.
+    Exploding rows and joining them to a broadcast keep their order, so the
+    edges of a word follow each other.
     """
     last = F.length("word")
     spans = (words.withColumn("start", F.explode(F.sequence(F.lit(1), last)))
              .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), last + 1 - F.col("start")))))
              .withColumn("piece", F.substring(F.col("word"), F.col("start"), F.col("length"))))
     edge = F.shiftleft((F.col("start") - 1).cast("long"), ID_BITS) + F.col("id")
-    # One span of every word stays, so that words without any piece do too.
     return (spans.join(F.broadcast(pieces.where("piece is not null").select("piece", "id")), "piece", "left")
-            .where("id is not null or (start = 1 and length = 1)")
-            .groupBy("word", "n").agg(F.collect_list(edge).alias("edges")))
+            .where("id is not null or (start = 1 and length = 1)").select("word", "n", edge.alias("edge")))
 
 
 def merge_neighbours(word: str, edges: list[int], cost: list[float], length: list[int],
@@ -118,16 +121,21 @@ def merge_neighbours(word: str, edges: list[int], cost: list[float], length: lis
     return ids
 
 
-def segment(word: Column, edges: Column, cost: list[float], length: list[int], first_byte: int) -> Column:
-    """Piece ids of a word from its lattice.  ``cost`` and ``length`` are those
-    of each piece by id; the 256 bytes have consecutive ids from ``first_byte`` on."""
+def segment(edges: DataFrame, cost: list[float], length: list[int], first_byte: int) -> DataFrame:
+    """``(word, n, ids)`` from the edges of a lattice, of which only one word's
+    are in memory at a time.  ``cost`` and ``length`` are those of each piece by
+    id; the 256 bytes have consecutive ids from ``first_byte`` on."""
 
-    @F.arrow_udf("array<int>")
-    def fold(words: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array([merge_neighbours(w, e, cost, length, first_byte)
-                         for w, e in zip(words.to_pylist(), found.to_pylist())], pa.list_(pa.int32()))
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        words = ((word, n, merge_neighbours(word, [e for _, _, e in group if e is not None], cost, length, first_byte))
+                 for (word, n), group in groupby(rows, key=itemgetter(0, 1)))
+        while some := list(islice(words, 10_000)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*some), (pa.string(), pa.int64(), pa.list_(pa.int32())))],
+                ["word", "n", "ids"])
 
-    return fold(word, edges)
+    return edges.mapInArrow(fold, "word string, n long, ids array<int>")
 
 
 def _lists(values: pa.Array, ends: list[int]) -> pa.Array:
@@ -194,9 +202,8 @@ def encode(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col),
                         marked_text(F.col(text_col)).alias("marked"))
     path = f"{new_work_dir(spark, 'piece-encoding')}/words"
-    (lattice(count_words(texts), pieces, max(length, default=1))
-     .select("word", "n", segment(F.col("word"), F.col("edges"), cost, length, first_byte).alias("ids"))
-     .write.parquet(path))
+    edges = lattice(count_words(texts), pieces, max(length, default=1))
+    segment(edges, cost, length, first_byte).write.parquet(path)
     segmented = spark.read.parquet(path)
     top = (segmented.where(F.length("word") <= COMMON_LENGTH).orderBy(F.desc("n"), "word")
            .limit(common_words).select("word", "ids").toArrow())
