@@ -65,11 +65,12 @@ def register_users(requests: DataFrame, accounts: DataFrame, lo: int = 1, hi: in
                           F.col("user_id").cast("bigint"))
 
 
-def created_accounts(outcomes: DataFrame) -> DataFrame:
-    """New member documents for created requests: id and name, no tags and no
-    password (credentials are never stored by this job)."""
-    return (outcomes.where(F.col("outcome") == "created")
-            .select("user_id", "username", F.lit(None).cast("array<string>").alias("tags")))
+def created_accounts(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
+    """New member documents for created requests: id, name, sign-up time and
+    request, no tags and no password (credentials are never stored by this job)."""
+    times = requests.select("request_id", F.col("requested_at").alias("created_at"))
+    return (outcomes.where(F.col("outcome") == "created").join(times, "request_id")
+            .select("user_id", "username", F.lit(None).cast("array<string>").alias("tags"), "created_at", "request_id"))
 
 
 def duplicate_account_report(accounts: DataFrame) -> DataFrame:

@@ -57,14 +57,16 @@ def latest_window_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.select("batch_id", "window_start", "window_end", "action", "count")
 
 
-def stream_action_counts_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bounded-state counts (update mode, 10 s watermark), current value per
-    (window, action)."""
-    work = new_work_dir(spark, "window-counts-watermarked")
-    events = parse_event_payloads(_topic_stream(spark, tables_dir, {"maxFilesPerTrigger": "1"}))
-    q = streams.start_watermarked_counts(events, f"{work}/updates", f"{work}/checkpoints/counts",
-                                         trigger=DRAIN)
+def drain_watermarked_counts(spark: SparkSession, topic_dir: str, work: str) -> None:
+    """Count what has arrived in ``topic_dir`` since the last call with the same
+    ``work`` folder: bounded state, 10 s watermark, later records dropped."""
+    events = parse_event_payloads(read_event_stream(spark, "parquet", topic_dir))
+    q = streams.start_watermarked_counts(events, f"{work}/updates", f"{work}/checkpoints/counts", trigger=DRAIN)
     streams.await_all([q])
+
+
+def read_watermarked_counts(spark: SparkSession, work: str) -> DataFrame:
+    """Current count per (window, action) of ``drain_watermarked_counts``."""
     return streams.read_latest_updates(spark, f"{work}/updates").select(
         "window_start", "window_end", "action", "count")
 

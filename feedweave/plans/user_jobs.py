@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedweave.functions.time import day_of
 from feedweave.operators import users
 from feedweave.session import new_work_dir
 from feedweave.sources.tables import read_table
@@ -31,18 +33,42 @@ def allocate_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.allocate_user_ids(accepted, users.free_user_ids(accounts, POOL_LO, POOL_HI), SEED)
 
 
-def register_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bulk sign-up: every request's outcome.  Created members are appended to
-    a member table in the work folder (id and name only, no credentials)."""
-    accounts = read_table(spark, tables_dir, "accounts", ["user_id", "username"])
-    requests = read_table(spark, tables_dir, "signup_requests")
-    out = new_work_dir(spark, "sign-up")
-    users.register_users(requests, accounts, POOL_LO, POOL_HI, SEED).write.parquet(f"{out}/outcomes")
-    outcomes = spark.read.parquet(f"{out}/outcomes")
-    users.created_accounts(outcomes).write.mode("append").parquet(f"{out}/members")
+def sign_up(spark: SparkSession, requests: DataFrame, members_path: str, lo: int = POOL_LO,
+            hi: int = POOL_HI, seed: int = SEED) -> DataFrame:
+    """Decide every request against the member table at ``members_path`` and
+    append the created members to it, so that the next batch sees them.
+    Returns the outcomes.  One batch runs at a time."""
+    path = f"{new_work_dir(spark, 'sign-up')}/outcomes"
+    members = spark.read.parquet(members_path).select("user_id", "username")
+    users.register_users(requests, members, lo, hi, seed).write.parquet(path)
+    outcomes = spark.read.parquet(path)
+    users.created_accounts(outcomes, requests).write.mode("append").parquet(members_path)
     return outcomes
 
 
+def _member_table(spark: SparkSession, tables_dir: str) -> str:
+    """A copy of the stored accounts that sign-ups can be appended to."""
+    path = f"{new_work_dir(spark, 'members')}/members"
+    (read_table(spark, tables_dir, "accounts", ["user_id", "username", "tags", "created_at"])
+     .withColumn("request_id", F.lit(None).cast("bigint")).write.parquet(path))
+    return path
+
+
+def register_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk sign-up: every request's outcome.  Created members join the others
+    in a member table in the work folder."""
+    return sign_up(spark, read_table(spark, tables_dir, "signup_requests"), _member_table(spark, tables_dir))
+
+
+def daily_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The member table after signing up each UTC day's requests in turn."""
+    requests = read_table(spark, tables_dir, "signup_requests").withColumn("day", day_of("requested_at"))
+    members = _member_table(spark, tables_dir)
+    for row in requests.select("day").distinct().orderBy("day").collect():  # one row a day
+        sign_up(spark, requests.where(F.col("day") == row["day"]).drop("day"), members)
+    return spark.read.parquet(members).select("user_id", "username", "created_at", "request_id")
+
+
 def duplicate_account_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member ids and names that appear on more than one account document."""
     return users.duplicate_account_report(

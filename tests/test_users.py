@@ -1,6 +1,11 @@
 """Sign-up rules on small hand-built member tables."""
 
+import tempfile
+
+from pyspark.sql import functions as F
+
 from feedweave.operators import users
+from feedweave.plans import user_jobs
 
 
 def test_register_names_first_then_pool(spark):
@@ -44,3 +49,36 @@ def test_duplicate_report(spark):
     got = {(r.kind, r.value): (r.documents, r.first_account)
            for r in users.duplicate_account_report(accounts).collect()}
     assert got == {("user_id", "1"): (2, "a"), ("username", "y"): (2, "a")}
+
+
+def test_next_batch_sees_created_members(spark):
+    # Made-up members and applicants; "b" applies again in the second batch.
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/members"
+    spark.createDataFrame([(1, "a", None, None, None)], "user_id long, username string, tags array<string>, "
+                          "created_at timestamp, request_id long").write.parquet(path)
+    batches = [[(1, "a"), (2, "b"), (3, "c")], [(4, "b"), (5, "d"), (6, "e")]]
+    outcomes = {}
+    for batch in batches:
+        requests = spark.createDataFrame(batch, "request_id long, username string").withColumn(
+            "requested_at", F.timestamp_seconds("request_id"))
+        outcomes |= {r.request_id: r.outcome for r in user_jobs.sign_up(spark, requests, path, lo=1, hi=4).collect()}
+    assert outcomes == {1: "name_taken", 2: "created", 3: "created", 4: "name_taken", 5: "created", 6: "pool_exhausted"}
+    members = spark.read.parquet(path).orderBy("request_id").collect()
+    assert [(r.username, r.request_id, r.tags) for r in members] == [("a", None, None), ("b", 2, None), ("c", 3, None),
+                                                                   ("d", 5, None)]
+    assert sorted(r.user_id for r in members) == [1, 2, 3, 4]
+
+
+def test_daily_sign_ups_equal_one_by_one(spark, sf0001):
+    accounts = spark.read.parquet(f"{sf0001}/accounts.parquet").collect()
+    names, used = {r.username for r in accounts}, {r.user_id for r in accounts}
+    free = spark.range(1, 1001).selectExpr("id", "md5('42:' || id) as h").orderBy("h", "id").collect()
+    ids = iter([r.id for r in free if r.id not in used])
+    expected = {}
+    for r in spark.read.parquet(f"{sf0001}/signup_requests.parquet").orderBy("request_id").collect():
+        if r.username not in names and (new := next(ids, None)) is not None:
+            names.add(r.username)
+            expected[r.request_id] = (new, r.username, r.requested_at)
+    table = user_jobs.daily_signups(spark, sf0001).collect()
+    assert len(table) == len(accounts) + len(expected)
+    assert {r.request_id: (r.user_id, r.username, r.created_at) for r in table if r.request_id} == expected
