@@ -25,10 +25,9 @@ def registered_events(events: DataFrame, accounts: DataFrame, hot: list | None =
 
     A left semi join: a member with two account documents never multiplies
     rows, and events with a null user drop out.  Members holding a large share
-    of all events are found from a sample (or passed as ``hot``) and joined
-    against a broadcast of their own ids, so their rows never gather in one
-    shuffle partition; the rest is an ordinary join that Spark may broadcast
-    once it has measured the id set.
+    of all events are found from a sample (or passed as ``hot``) and their rows
+    spread, so they never gather in one shuffle partition.  Spark may broadcast
+    the id set once it has measured it.
     """
     joined = split_hot_join(events, registered_user_ids(accounts), "user_id", "left_semi", hot)
     return joined.select(*events.columns)

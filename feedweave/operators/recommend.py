@@ -66,8 +66,8 @@ def attach_post_tags(candidates: DataFrame, tags_by_post: DataFrame, hot: list |
     """Add ``post_tags``: the post's tags, or an empty list without an event.
 
     A popular post sits in many users' candidate lists, so its rows are
-    joined to a broadcast of its own tags instead of gathering in one shuffle
-    partition (hot posts found from a sample unless given as ``hot``).
+    spread instead of gathering in one shuffle partition (hot posts found from a
+    sample unless given as ``hot``).
     """
     joined = split_hot_join(candidates, tags_by_post.withColumnRenamed("tags", "post_tags"),
                             "post_id", "left", hot)

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, fraction: float = 0.01,
+def hot_keys(df: DataFrame, key: str, min_share: float | None = None, fraction: float = 0.01,
              seed: int = 17) -> list:
-    """Keys holding at least ``min_share`` of a seeded row sample.
+    """Keys holding at least ``min_share`` of a seeded row sample: by default an
+    average shuffle partition's share, or 1% if that is less.
 
     At most ``1 / min_share`` keys can reach that share, so the list is
     bounded and safe to bring to the driver.  The sample reads only the key
     column.
     """
+    min_share = min_share or min(0.01, 1 / _shuffle_partitions(df))
     sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).first()[0] or 0
@@ -25,25 +27,31 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, fraction: float =
     return [r[key] for r in rows]
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
                    hot: list | None = None) -> DataFrame:
-    """``big.join(small, key, how)`` with the rows of hot keys kept out of the
-    shuffle.
-
-    Rows of ``big`` whose key is hot are joined to a broadcast of the matching
-    ``small`` rows (one group of rows per hot key, bounded by the hot list);
-    all other rows take the ordinary shuffle join, where no key dominates.
-    Splitting ``big`` by key never changes which rows match, so the result
-    equals the plain join for inner, left, left-semi and left-anti joins.
+    """``big.join(small, key, how)`` with the rows of hot keys spread over all
+    shuffle partitions.  Each side is read once.
+
+    Rows of ``big`` whose key is hot (or null, which matches nothing) get a
+    random salt, and the few rows of ``small`` with a hot key are repeated for
+    every salt.  A row meets each of its matches exactly once whatever its salt
+    is, so the result equals the plain join for inner, left, left-semi and
+    left-anti joins.
     """
     if hot is None:
         hot = hot_keys(big, key)
     if not hot:
         return big.join(small, key, how)
+    salts = _shuffle_partitions(big)
     is_hot = F.col(key).isin(hot)
-    hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
-    cold_part = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    spread = F.when(F.coalesce(is_hot, F.lit(True)), F.floor(F.rand(17) * salts).cast("int")).otherwise(0)
+    every = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return (big.withColumn("__salt", spread)
+            .join(small.withColumn("__salt", F.explode(every)), [key, "__salt"], how).drop("__salt"))
 
 
 # Largest number of rows of a small side (counted first) that is broadcast.

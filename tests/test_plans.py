@@ -46,3 +46,10 @@ def test_window_counts_read_two_columns(spark, sf001):
 def test_feed_broadcasts_only_bounded_sides(spark, sf001):
     text = plan_text(feed_jobs.feed_grid_plan(spark, sf001))
     assert "BroadcastHashJoin" in text
+
+
+@pytest.mark.parametrize("job", [rating_jobs.interaction_ratings, recommend_jobs.tag_matches,
+                                 activity_jobs.trending_posts_hourly], ids=lambda j: j.__name__)
+def test_event_log_is_scanned_once(spark, sf001, job):
+    text = plan_text(job(spark, sf001))
+    assert sum("Location" in line and "post_events" in line for line in text.splitlines()) == 1
