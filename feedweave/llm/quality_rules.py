@@ -4,10 +4,12 @@ Simple measures of a text (share of symbols, capitals, repeated lines and
 repeated phrases) separate junk from prose, but where to cut depends on the
 corpus.  The cut-offs are chosen on labelled documents: a cut-off is admitted
 only if an exact binomial bound proves that it rejects at most a given share of
-good documents of its length band.  The confidence is divided among all
-cut-offs tested (Bonferroni), so the guarantee holds for whichever are picked;
-of the admitted ones the strictest is used.  Without enough labels nothing is
-admitted and nothing is rejected by that rule.
+good documents of its length band.  The allowed error is divided among rules
+and bands (Bonferroni).  Within each of these, cut-offs are tested from the
+mildest to the strictest and the search ends at the first that fails; such a
+fixed sequence keeps the whole allowed error for every test, so the guarantee
+holds for the strictest one admitted.  Without enough labels nothing is admitted
+and nothing is rejected by that rule.
 """
 
 from __future__ import annotations
@@ -114,8 +116,9 @@ def admissible_cutoff(good: dict[int, int], limit: float, error: float) -> int |
 
     ``good`` counts good documents by grid step of their value.  The exact test
     of "the rate exceeds ``limit``" rejects when so few false rejections as
-    seen would be that unlikely; fewer are seen the higher the cut-off, so the
-    search stops at the first step that fails.
+    seen would be that unlikely.  Steps are tested in a fixed order that ends at
+    the first failure, so a wrong cut-off needs the first true hypothesis to be
+    rejected, which has chance ``error`` however many steps there are.
     """
     n, rejected, lowest = sum(good.values()), 0, None
     for step in range(GRID, 0, -1):
@@ -141,7 +144,7 @@ def choose_cutoffs(measured: DataFrame) -> dict[tuple[str, int], float]:
     good: dict[tuple[str, int], dict[int, int]] = {}
     for row in counts:
         good.setdefault((row["rule"], row["band"]), {})[row["step"]] = row["count"]
-    tests = len(values) * (len(BAND_STARTS) + 1) * GRID
+    tests = len(values) * (len(BAND_STARTS) + 1)
     cutoffs = {key: admissible_cutoff(steps, MAX_FALSE_REJECTION / len(values), (1 - CONFIDENCE) / tests)
                for key, steps in good.items()}
     return {key: step / GRID for key, step in cutoffs.items() if step is not None}

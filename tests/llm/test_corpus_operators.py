@@ -152,6 +152,16 @@ def test_measures_and_cutoffs():
     assert abs(quality_rules.chance_of_at_most(1, 3, 0.5) - 0.5) < 1e-12
 
 
+def test_cutoffs_need_no_more_labels_for_a_finer_grid(spark):
+    measures = "named_struct('n_words', 300L, 'word_chars', 1000L, 'n_symbols', id % 20, 'n_dup_lines', 0L, " \
+               "'n_repeat_words', 0L, 'n_lines', 9L, 'n_capitals', 30L) AS m"
+    good = spark.range(1200).selectExpr(measures, "true AS good")
+    cutoffs = quality_rules.choose_cutoffs(good)
+    assert cutoffs == {("symbols", 1): 0.02, ("capitals", 1): 0.04,
+                       ("repeated_lines", 1): 0.01, ("repeated_words", 1): 0.01}
+    assert quality_rules.choose_cutoffs(good.limit(1000)) == {}, "too few labels prove nothing"
+
+
 def labelled(spark, root):
     folder = os.path.join(root, "sf0.01")
     return [spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels")]
