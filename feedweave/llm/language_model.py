@@ -10,8 +10,9 @@ Frequent words are looked up where a document is read.  Words below
 ``FREQUENT_SHARE`` of all tokens are too many to send to every worker: they
 leave as hashes and meet their counts in a join.
 
-The recurrent weights are fitted on at most ``TRAINING_DOCS`` documents, chosen
-by a hash of their id; counts, vocabulary and scores cover all.
+The recurrent weights are fitted on every training document.  In each of
+``ROUNDS`` rounds, tasks train copies of the model on their part of the
+documents, and the copies' mean starts the next round.
 """
 
 from __future__ import annotations
@@ -19,19 +20,23 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from copy import deepcopy
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweave.llm.recurrent import CLASS_WORDS, CLASSES, GatedModel
+from feedweave.llm.recurrent import CLASS_WORDS, CLASSES, GatedModel, Trainer
 from feedweave.session import new_work_dir
 
 # A word with at least this share of all tokens is frequent; there can be at
 # most 1 / FREQUENT_SHARE such words.
 FREQUENT_SHARE = 1e-6
-TRAINING_DOCS = 1_500
+ROUNDS = 4
+# Parts in which the copies of the recurrent model are averaged.
+SLICES = 64
 HASH_SEED = 42
 # Stands for the end of a text; no word holds white space.
 END = b"\n"
@@ -78,6 +83,13 @@ class Vocabulary:
         # Counts plus one of all other words, and of one word never seen.
         self.others = total - sum(counts[:own]) + distinct - len(self.number) + 1
 
+    def entry_counts(self) -> np.ndarray:
+        """Occurrences of each entry of the recurrent model."""
+        counts = np.zeros(CLASSES * CLASS_WORDS)
+        counts[0] = self.others
+        counts[1:len(self.number) + 1] = [self.counts[w] for w in self.number]
+        return counts
+
     def numbers(self, found: list[bytes]) -> np.ndarray:
         get = self.number.get
         return np.fromiter((get(w, 0) for w in found), dtype=np.int64, count=len(found))
@@ -91,22 +103,57 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary([w for w, _ in ranked], [n for _, n in ranked], total, distinct)
 
 
-def fit_recurrent(docs: DataFrame, vocabulary: Vocabulary, id_col: str, text_col: str) -> GatedModel:
-    """The recurrent model, trained on whole documents one after the other."""
-    @F.arrow_udf("array<int>")
-    def numbers(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.numbers(tokens(t)) for t in texts], pa.list_(pa.int32()))
+def train_round(docs: DataFrame, vocabulary: Broadcast, model: GatedModel, text_col: str) -> int:
+    """Train copies of the model side by side, each on the texts of one task, and
+    set ``model`` to their mean, weighted by words.  Returns the number of words.
+
+    There are as many tasks as run at once, so the copies don't grow in number
+    with the corpus.  They are averaged slice by slice where the slices meet."""
+    context = docs.sparkSession.sparkContext
+    names, weights = list(model.p), context.broadcast(model)
 
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer = Trainer(deepcopy(weights.value))
+        for batch in batches:
+            trainer.fit([vocabulary.value.numbers(tokens(t)) for t in batch.column(0)])
+        if trainer.seen:
+            slices = np.array_split(np.concatenate([trainer.model.p[k].ravel() for k in names]), SLICES)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(SLICES), pa.int32()), pa.array([TaskContext.get().partitionId()] * SLICES, pa.int32()),
+                 pa.array([trainer.seen] * SLICES, pa.int64()), pa.array([s.tobytes() for s in slices], pa.binary())],
+                ["slice", "task", "seen", "weights"])
+
+    def average(copies: pa.Table) -> pa.Table:
+        copies = copies.sort_by("task")  # sums of floats depend on the order
+        seen = sum(copies["seen"].to_pylist())
+        mean = sum(np.frombuffer(w.as_py(), np.float32) * (n.as_py() / seen)
+                   for w, n in zip(copies["weights"], copies["seen"]))
+        return pa.table({"slice": copies["slice"][:1], "seen": pa.array([seen], pa.int64()),
+                         "weights": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
+
+    found = (docs.select(text_col).coalesce(context.defaultParallelism)
+             .mapInArrow(train, "slice int, task int, seen long, weights binary")
+             .groupBy("slice").applyInArrow(average, "slice int, seen long, weights binary")
+             .toArrow().sort_by("slice"))
+    if not len(found):
+        return 0
+    flat, at = np.frombuffer(b"".join(found["weights"].to_pylist()), np.float32), 0
+    for k in names:
+        size = model.p[k].size
+        model.p[k] = flat[at:at + size].reshape(model.p[k].shape).copy()
+        at += size
+    return found["seen"][0].as_py()
+
+
+def fit_recurrent(docs: DataFrame, vocabulary: Vocabulary, id_col: str, text_col: str) -> tuple[GatedModel, int]:
+    """The recurrent model, trained on every text once, and the number of words
+    it learned from.  Each round takes its share of the documents."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    order = F.xxhash64(F.col(id_col).cast("string"))
-    chosen = docs.select(order.alias("order"), id_col).orderBy("order", id_col).limit(TRAINING_DOCS)
-    rows = (docs.join(F.broadcast(chosen.select(id_col).distinct()), id_col, "left_semi")
-            .select(order.alias("order"), numbers(F.col(text_col)).alias("words")).toArrow())
-    texts = [np.asarray(rows["words"][int(i)].values) for i in np.argsort(rows["order"].to_numpy(), kind="stable")]
-    model = GatedModel()
-    if texts:
-        model.fit(np.concatenate(texts).astype(np.int64))
-    return model
+    model, seen = GatedModel(vocabulary.entry_counts()), 0
+    turn = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(ROUNDS))
+    for number in range(ROUNDS):
+        seen += train_round(docs.where(turn == number), shared, model, text_col)
+    return model, seen
 
 
 def score_documents(docs: DataFrame, in_training: Column, id_col: str = "doc_id",
@@ -126,7 +173,7 @@ def score_documents(docs: DataFrame, in_training: Column, id_col: str = "doc_id"
     counts = spark.read.parquet(f"{work}/counts")
     vocabulary = read_vocabulary(counts)
     shared = spark.sparkContext.broadcast(
-        (vocabulary, fit_recurrent(training, vocabulary, id_col, text_col)))
+        (vocabulary, fit_recurrent(training, vocabulary, id_col, text_col)[0]))
 
     @F.arrow_udf("struct<n_tokens: long, known: long, logs: double, others: long, other_logs: double, "
                  "recurrent: double, rare: array<long>>")

@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 
 from feedweave.llm import (exact_dedup, html_extraction, language_model, packing, piece_encoding,
-                           quality_classifier, quality_rules, simhash_dedup, token_counts, url_filters,
-                           vocabulary)
+                           quality_classifier, quality_rules, recurrent, simhash_dedup, token_counts,
+                           url_filters, vocabulary)
 
 LONG = "alpha beta gamma delta " * 3000
 PROSE = " ".join(f"word{i % 97} and{i}" for i in range(80))
@@ -190,6 +190,19 @@ def test_language_model_base_score_with_rare_words(docs, monkeypatch):
     assert all(r.train_tokens == total and r.score < 0 for r in scored)
 
 
+def test_recurrent_model_learns_from_every_document(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "concat('red w', id % 700, ' blue') AS text").repartition(3)
+    vocabulary = language_model.read_vocabulary(language_model.count_words(docs))
+    model, seen = language_model.fit_recurrent(docs, vocabulary, "doc_id", "text")
+    assert seen == vocabulary.total == 16_000
+    words = [b"red", b"w1", b"blue", b"\n"]
+    untrained = recurrent.GatedModel(vocabulary.entry_counts())
+    texts = [vocabulary.numbers(words), vocabulary.numbers(words * 50), vocabulary.numbers([])]
+    scores = model.score(texts)
+    assert scores[0] > untrained.score(texts)[0] + 0.5 and scores[2] == 0
+    assert np.allclose(scores, [model.score([t])[0] for t in texts], rtol=1e-4), "texts score alone as together"
+
+
 def test_pieces_equal_the_library_and_decode(spark):
     import sentencepiece
     path = vocabulary.default_path("piece_bpe_32k.model")
