@@ -12,8 +12,8 @@ import heapq
 
 import numpy as np
 
-CLASSES = 16
-CLASS_WORDS = 16
+CLASSES = 64
+CLASS_WORDS = 128
 HIDDEN = 16
 WINDOW = 32
 RATE = 0.01

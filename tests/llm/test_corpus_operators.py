@@ -203,6 +203,11 @@ def test_recurrent_model_learns_from_every_document(spark):
     assert np.allclose(scores, [model.score([t])[0] for t in texts], rtol=1e-4), "texts score alone as together"
 
 
+def test_frequent_words_have_entries_of_their_own():
+    vocabulary = language_model.Vocabulary([b"w%d" % i for i in range(8000)], [9] * 8000, 72_000, 8000)
+    assert len(set(vocabulary.numbers([b"w%d" % i for i in range(8000)]).tolist())) == 8000
+
+
 def test_pieces_equal_the_library_and_decode(spark):
     import sentencepiece
     path = vocabulary.default_path("piece_bpe_32k.model")
