@@ -21,7 +21,6 @@ from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from feedweave.llm.url_filters import url_host
 from feedweave.session import checkpointed
 
-# A class is template text from this many pages of a host on.
+# A class is template text from this many different pages of a host on.
 MIN_PAGES = 10
 # Hosts' template texts are broadcast up to this many entries of 8 bytes.
 MAX_BROADCAST_TEXTS = 1_000_000
@@ -155,39 +154,36 @@ def template_texts(pages: DataFrame, host: Column, html_col: str = "html",
                    min_pages: int = MIN_PAGES) -> DataFrame:
     """``(host, texts)``: keys of the texts that belong to each host's template.
 
-    Occurrence vectors are compared by two commutative sums over the pages, so
-    a host's pages are combined where they are read and never gathered.
+    Copies of a page count once, as they would make its own text look like a
+    template.  Occurrence vectors are compared by two commutative sums over the
+    distinct pages, so a host's pages are never gathered.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["host", "key", "is_text", "pages", "v1", "v2"]
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token = pa.struct([("key", pa.int64()), ("is_text", pa.bool_()), ("n", pa.int64())])
         for batch in batches:
-            found: dict[tuple, np.ndarray] = {}
+            hosts, hashes, tokens = [], [], []
             for where, html in zip(batch.column(0), batch.column(1)):
                 page = html.as_py() or ""
                 markup, slots = read_page(page)
-                if not any(not s.in_article and s.text.strip() for s in slots):
-                    continue
-                counts: dict[tuple, int] = {}
-                for path in markup:
-                    key = (path - (1 << 63), False)
-                    counts[key] = counts.get(key, 0) + 1
-                for slot in slots:
-                    if not slot.in_article and slot.text.strip():
-                        key = (text_key(slot), True)
-                        counts[key] = counts.get(key, 0) + 1
-                page_hash = xxhash.xxh64_intdigest(page)
-                for key, n in counts.items():
-                    entry = xxhash.xxh64_intdigest(f"{page_hash} {n}")
-                    total = found.setdefault((where.as_py(), *key), np.zeros(3, dtype=np.int64))
-                    total += (1, entry >> 33, entry & 0x7FFFFFFF)
-            columns = list(zip(*[(*k, *v.tolist()) for k, v in found.items()])) or [[]] * 6
-            types = [pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-
+                texts = [text_key(s) for s in slots if not s.in_article and s.text.strip()]
+                if texts:
+                    hosts.append(where.as_py())
+                    hashes.append(xxhash.xxh64_intdigest(page) - (1 << 63))
+                    tokens.append([{"key": key, "is_text": is_text, "n": n} for is_text, found in
+                                   ((False, Counter(path - (1 << 63) for path in markup)), (True, Counter(texts)))
+                                   for key, n in found.items()])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()), pa.array(tokens, pa.list_(token))],
+                ["host", "page", "tokens"])
+
+    entry = F.xxhash64("page", "n")
     tokens = (pages.select(host.alias("host"), html_col)
-              .mapInArrow(count, "host string, key long, is_text boolean, pages long, v1 long, v2 long")
+              .mapInArrow(read, "host string, page long, tokens array<struct<key: long, is_text: boolean, n: long>>")
+              .dropDuplicates(["host", "page"])
+              .select("host", "page", F.inline("tokens"))
               .groupBy("host", "key", "is_text")
-              .agg(*[F.sum(c).alias(c) for c in ("pages", "v1", "v2")])
+              .agg(F.count(F.lit(1)).alias("pages"), F.sum(F.shiftrightunsigned(entry, 33)).alias("v1"),
+                   F.sum(entry.bitwiseAND(F.lit(0x7FFFFFFF))).alias("v2"))
               .where(F.col("pages") >= min_pages))
     return (tokens.groupBy("host", "pages", "v1", "v2")
             .agg(F.bool_or(~F.col("is_text")).alias("has_markup"),

@@ -142,6 +142,12 @@ def test_page_text_and_template_text(spark):
         assert "Follow" not in r.text and r.text.startswith(f"Story {r.page_id} & more"), r.text
 
 
+def test_copied_pages_keep_their_text(spark):
+    pages = [(i, "http://a.b/", "<html><body><div><p>The whole story</div></body></html>") for i in range(12)]
+    found = html_extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert [r.text for r in found.collect()] == ["The whole story"] * 12
+
+
 def test_measures_and_cutoffs():
     n_words, chars, symbols, dup_lines, repeats, _, _ = quality_rules.measure_text("a b c #x\na b c #x\n\n \n")
     assert (n_words, chars, symbols, dup_lines, repeats) == (8, 10, 2, 1, 8)
