@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedweave.llm import (exact_dedup, html_extraction, language_model, packing,
                            piece_encoding, quality_classifier, quality_rules,
-                           simhash_dedup, token_counts, url_filters, vocabulary)
+                           repeated_passages, simhash_dedup, token_counts, url_filters, vocabulary)
 from feedweave.session import checkpointed
 from feedweave.sources.tables import read_table
 
@@ -126,3 +126,11 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     return pack_documents(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes or more that occur elsewhere."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return (repeated_passages.remove_repeated(docs, length=400)
+            .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                    "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
