@@ -45,8 +45,7 @@ def cut_into_pieces(docs: DataFrame, path: str, capacity: int = 1024, end_id: in
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = vocabulary.byte_level_encoding(path)
-        if encoding is None:
+        if vocabulary.byte_level_encoding(path) is None:
             raise ValueError(f"{path} is not a byte-level tokenizer file")
         end = np.array([end_id], dtype=np.uint32)
         names = [id_col, "piece", "start", "length", "ids"]
@@ -54,7 +53,7 @@ def cut_into_pieces(docs: DataFrame, path: str, capacity: int = 1024, end_id: in
             kind = batch.schema.field(0).type
             rows, size = [], 0
             for doc, text in zip(batch.column(0), batch.column(1)):
-                parts = [encoding.encode_to_numpy(p, allowed_special="all")
+                parts = [vocabulary.byte_level_ids(path, p)
                          for p in vocabulary.segments(text.as_py() or "")]
                 ids = np.concatenate([*parts, end]).astype("<u4")
                 first = len(ids) % capacity or capacity

@@ -97,10 +97,10 @@ def settle_copies(cells: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
 class CellFinder:
     """Cells of the strings of ``length`` bytes in batches of documents."""
 
-    def __init__(self, length: int):
+    def __init__(self, length: int, segment: int):
         self.length, self.core = length, (length + 1) // 2
         self.window = length - self.core + 1
-        self.hashes = [RollingHash(SEGMENT + 2 * length, seed) for seed in (11, 23)]
+        self.hashes = [RollingHash(segment + 2 * length, seed) for seed in (11, 23)]
 
     def read(self, text: np.ndarray) -> None:
         for h in self.hashes:
@@ -132,10 +132,12 @@ class CellFinder:
 
 def find_cells(length: int, width: int | None):
     """A function for ``mapInArrow`` from ``(row, text[, cells])`` to settled cells:
-    those of whole texts, or with ``width`` the given ones split."""
+    those of whole texts, or with ``width`` the given ones split.  Texts are read in
+    overlapping segments, so their length doesn't matter."""
+    segment = SEGMENT
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder, found, size = CellFinder(length), [], 0
+        finder, found, size = CellFinder(length, segment), [], 0
 
         def portion() -> pa.RecordBatch:
             columns = {name: np.concatenate(c) for name, c in zip(CELL, zip(*found))}
@@ -153,20 +155,20 @@ def find_cells(length: int, width: int | None):
             if width is None:
                 whole = np.maximum(sizes - length + 1, 0)
                 inside = np.repeat(np.tile([True, False], len(sizes)), np.stack([whole, sizes - whole], 1).ravel())
-                wanted = range(0, len(text) - length + 1, SEGMENT)
+                wanted = range(0, len(text) - length + 1, segment)
             else:
                 given = batch.column(2)
                 at, n, lead = (x.to_numpy().astype(np.int64) for x in given.flatten().flatten())
                 at = at + np.repeat(begins, given.value_lengths().to_numpy())
                 order = np.argsort(at, kind="stable")
                 at, n, lead = at[order], n[order], lead[order]
-                wanted = np.unique(at // SEGMENT) * SEGMENT
+                wanted = np.unique(at // segment) * segment
             for base in wanted:
-                finder.read(text[base:base + SEGMENT + 2 * length])
+                finder.read(text[base:base + segment + 2 * length])
                 if width is None:
-                    cells = finder.first_cells(inside[base:min(base + SEGMENT, len(text) - length + 1)])
+                    cells = finder.first_cells(inside[base:min(base + segment, len(text) - length + 1)])
                 else:
-                    here = slice(*np.searchsorted(at, [base, base + SEGMENT]))
+                    here = slice(*np.searchsorted(at, [base, base + segment]))
                     cells = finder.split(at[here] - base, n[here], at[here] + lead[here] - base, width)
                 start, count, anchor, shared, stretch = cells
                 document = np.searchsorted(begins, start + base, side="right") - 1

@@ -68,7 +68,7 @@ def _matches(keys: DataFrame, rules: DataFrame, labels: list[int], lengths: list
     precedence = F.struct(F.length("rule"), F.col("host_length"), F.col("verdict"), F.col("rule"))
     return (expanded.join(named, "short").where(F.col("digest") == F.col("rule_digest"))
             .groupBy("host", "path")
-            .agg(F.max_by(F.struct("rule", "verdict"), precedence).alias("decision")))
+            .agg(F.max_by(F.struct("rule", "verdict"), precedence).alias("__decision")))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> DataFrame:
@@ -99,6 +99,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> Data
                  .withColumnsRenamed({"host": "__near_host", "path": "__near_path"}))
     return (judged.withColumn("__near_host", near_host).withColumn("__near_path", near_path)
             .join(decisions, ["__near_host", "__near_path"], "left")
-            .withColumn("rule", F.col("decision.rule"))
-            .withColumn("verdict", F.coalesce("decision.verdict", F.lit(DEFAULT_VERDICT)))
-            .drop("decision", "__near_host", "__near_path"))
+            .withColumn("rule", F.col("__decision.rule"))
+            .withColumn("verdict", F.coalesce("__decision.verdict", F.lit(DEFAULT_VERDICT)))
+            .drop("__decision", "__near_host", "__near_path"))

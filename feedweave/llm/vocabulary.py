@@ -12,6 +12,8 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
+
 # Split pattern of the byte-level pre-tokenizer.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -70,6 +72,26 @@ def byte_level_encoding(path: str):
                              special_tokens=special)
 
 
+@lru_cache(maxsize=4)
+def library_tokenizer(path: str):
+    """The tokenizer of a ``tokenizers`` JSON file, without truncation or padding."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def byte_level_ids(path: str, part: str) -> np.ndarray:
+    """Ids of ``part`` by the byte-level BPE of ``path``.  The fast encoder fails on
+    runs of hundreds of thousands of spaces; those go to the file's own library."""
+    try:
+        return byte_level_encoding(path).encode_to_numpy(part, allowed_special="all")
+    except ValueError:
+        return np.array(library_tokenizer(path).encode(part, add_special_tokens=False).ids, np.uint32)
+
+
 @lru_cache(maxsize=4)
 def segment_counter(path: str) -> Callable[[list[str]], list[int]]:
     """A function from a list of text segments to their token counts, without
@@ -82,11 +104,11 @@ def segment_counter(path: str) -> Callable[[list[str]], list[int]]:
             [p[1:] if SAFE_BOUNDARY.match("x" + p, 1) else p for p in parts], num_threads=1)]
     encoding = byte_level_encoding(path)
     if encoding is not None:
-        return lambda parts: [len(x) for x in encoding.encode_batch(
-            parts, num_threads=1, allowed_special="all")]
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+        def count(parts: list[str]) -> list[int]:
+            try:
+                return [len(x) for x in encoding.encode_batch(parts, num_threads=1, allowed_special="all")]
+            except ValueError:
+                return [len(byte_level_ids(path, part)) for part in parts]
+        return count
+    tokenizer = library_tokenizer(path)
     return lambda parts: [len(x) for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
