@@ -15,12 +15,12 @@ import argparse
 import inspect
 import sys
 
-from feedweave.plans import (activity_jobs, feed_jobs, ingest_jobs, model_jobs, rating_jobs,
-                             recommend_jobs, stream_jobs, user_jobs)
+from feedweave.plans import (activity_jobs, feed_jobs, ingest_jobs, model_jobs, outcome_jobs,
+                             rating_jobs, recommend_jobs, stream_jobs, user_jobs)
 from feedweave.session import build_session
 
 MODULES = [activity_jobs, ingest_jobs, rating_jobs, model_jobs, recommend_jobs, feed_jobs,
-           user_jobs, stream_jobs]
+           user_jobs, stream_jobs, outcome_jobs]
 
 
 def available_jobs() -> dict:

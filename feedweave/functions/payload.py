@@ -23,8 +23,10 @@ def parse_payload(body: Column | str = "body") -> Column:
     """
     col = F.col(body) if isinstance(body, str) else body
     # The parser stops after the first value, so what follows it is found by
-    # counting the elements of the body put into an array.
-    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    # counting the elements of the body put into an array.  A body that closes this
+    # array itself hides the element put after it.
+    alone = ((F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1)
+             & (F.json_array_length(F.concat(F.lit("["), col, F.lit(",0]"))) == 2))
     return F.from_json(F.when(alone, col).when(col.isNotNull(), F.lit("")), PAYLOAD_SCHEMA,
                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedweave.functions.text import iso_utc_text, normalize_action
 from feedweave.functions.time import day_of, hour_start
+from feedweave.operators.positions import with_positions
 from feedweave.schemas import EVENT_ORDER
 
 
@@ -25,9 +26,22 @@ def sliding_action_counts(events: DataFrame, size: str = "10 seconds", slide: st
                          F.col(action_col).alias("action"), "count")
 
 
-def order_windows(counts: DataFrame) -> DataFrame:
-    """Display order: window start, then action."""
-    return counts.orderBy("window_start", "action")
+def activity_columns(events: DataFrame, size: str = "10 seconds", slide: str = "5 seconds") -> DataFrame:
+    """Records per sliding window, one column per action: ``views``, ``likes``, ``comments``,
+    ``shares`` and ``others`` (unknown, empty and missing actions).  Actions are normalised.
+    Works on streaming DataFrames too, with one state row per window."""
+    action = normalize_action("action")
+    named = {"views": "view", "likes": "like", "comments": "comment", "shares": "share"}
+    counts = [F.count(F.when(action == a, True)).alias(c) for c, a in named.items()]
+    others = F.count(F.when(~action.isin(*named.values()), True)).alias("others")
+    return (events.groupBy(F.window("event_time", size, slide).alias("w")).agg(*counts, others)
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *named, "others"))
+
+
+def order_windows(windows: DataFrame) -> DataFrame:
+    """Windows in display order, numbered from 1 by start as ``position``."""
+    placed = with_positions(windows, [F.col("window_start")])
+    return placed.select((F.col("position") + 1).alias("position"), *windows.columns)
 
 
 def recent_events(events: DataFrame, n: int = 20) -> DataFrame:

@@ -142,6 +142,18 @@ def upsert_recommendations(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.unionByName(inserted)
 
 
+def replace_documents(table: DataFrame, updates: DataFrame) -> DataFrame:
+    """The next version of a recommendation table with one row per user: updated users take the new tags, list
+    and stamp, new ones are added, the others stay.  ``created_run`` is the stamp
+    of the run that added a user and is never changed later."""
+    new = updates.select("user_id", F.struct("tags", "recommendations", "timestamp").alias("__new"))
+    known = table.withColumn("__known", F.lit(True))
+    value = lambda c: F.when(F.col("__new").isNotNull(), F.col(f"__new.{c}")).otherwise(F.col(c)).alias(c)
+    created = F.when(F.col("__known"), F.col("created_run")).otherwise(F.col("__new.timestamp"))
+    return (known.join(new, "user_id", "full")
+            .select("user_id", value("tags"), value("recommendations"), value("timestamp"), created.alias("created_run")))
+
+
 def refresh_counts(accounts: DataFrame, events: DataFrame, updates: DataFrame) -> DataFrame:
     """The cycle's log line: account documents with an id, their users' stored
     events before cleaning, and users updated.  Three aggregates are combined

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,13 +31,21 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def row_salt(df: DataFrame, salts: int) -> Column:
+    """A number below ``salts`` from the row's own values: a task that runs again,
+    perhaps over rows in another order, sends every row to the same place.  Where rows carry
+    their source record's position that alone is hashed, so no other column has to be read."""
+    position = [c for c in ("source_partition", "source_offset") if c in df.columns]
+    return F.pmod(F.xxhash64(*(position or df.columns)), F.lit(salts)).cast("int")
+
+
 def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
                    hot: list | None = None) -> DataFrame:
     """``big.join(small, key, how)`` with the rows of hot keys spread over all
     shuffle partitions.  Each side is read once.
 
     Rows of ``big`` whose key is hot (or null, which matches nothing) get a
-    random salt, and the few rows of ``small`` with a hot key are repeated for
+    salt, and the few rows of ``small`` with a hot key are repeated for
     every salt.  A row meets each of its matches exactly once whatever its salt
     is, so the result equals the plain join for inner, left, left-semi and
     left-anti joins.
@@ -48,7 +56,7 @@ def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner
         return big.join(small, key, how)
     salts = _shuffle_partitions(big)
     is_hot = F.col(key).isin(hot)
-    spread = F.when(F.coalesce(is_hot, F.lit(True)), F.floor(F.rand(17) * salts).cast("int")).otherwise(0)
+    spread = F.when(F.coalesce(is_hot, F.lit(True)), row_salt(big, salts)).otherwise(0)
     every = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     return (big.withColumn("__salt", spread)
             .join(small.withColumn("__salt", F.explode(every)), [key, "__salt"], how).drop("__salt"))

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweave.operators.activity import sliding_action_counts
+from feedweave.operators.activity import activity_columns, order_windows, sliding_action_counts
 from feedweave.operators.ingest import parse_event_payloads
 from feedweave.operators.skew import hot_keys
+from feedweave.schemas import PAYLOAD_FIELDS
 from feedweave.session import new_work_dir
+from feedweave.sources.committed import CommittedTable
 from feedweave.sources.tables import read_table
 from feedweave.sources.topic import read_event_stream
 from feedweave.streaming import ingest as streams
@@ -107,6 +109,31 @@ def ingest_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.read_latest_snapshot(spark, f"{work}/out/window_counts").drop("batch_id")
 
 
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def live_activity_view(spark: SparkSession, tables_dir: str, fmt: str = "json") -> DataFrame:
+    """Publish the activity view for a page that reads documents: windows in display order with
+    one column per action.  Parsed events and the view are written as ``fmt``; every batch
+    replaces the view whole.  Returns the published view."""
+    work = new_work_dir(spark, "live-view")
+    events = parse_event_payloads(_topic_stream(spark, tables_dir))
+    log = CommittedTable(spark, f"{work}/events", fmt, JSON_TIMES)
+    view = CommittedTable(spark, f"{work}/view", fmt, JSON_TIMES)
+    streams.await_all([
+        streams.start_committed(events, log, f"{work}/checkpoints/events", trigger=DRAIN),
+        streams.start_committed(activity_columns(events), view, f"{work}/checkpoints/view", "complete", order_windows, DRAIN)])
+    return view.newest()
+
+
+def store_interactions_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into an event log that holds each interaction once; returns its payload fields."""
+    work = new_work_dir(spark, "interactions")
+    events = parse_event_payloads(_topic_stream(spark, tables_dir))
+    streams.await_all([streams.start_interactions_once(events, f"{work}/event_log", f"{work}/checkpoints/event_log", DRAIN)])
+    return spark.read.parquet(f"{work}/event_log").select(*PAYLOAD_FIELDS)
+
+
 def preview_stream_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Print each ingest batch's id and leading rows; return the kept previews."""
     work = new_work_dir(spark, "preview")

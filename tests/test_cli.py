@@ -8,7 +8,7 @@ from feedweave.__main__ import available_jobs, main
 def test_every_plan_job_is_runnable_by_name():
     jobs = available_jobs()
     for name in ["sliding_action_counts", "refresh_recommendations", "feed_grid", "ingest_event_log",
-                 "register_users", "member_sessions", "late_record_report"]:
+                 "register_users", "member_sessions", "late_record_report", "backtest_recommender"]:
         assert name in jobs
     assert "run_stamp" not in jobs and "topic_stream" not in jobs
 

@@ -85,6 +85,9 @@ ODD_BODIES = [
     (b'{"user_id":1}{"user_id":2}', (None,) * 6),
     (b'{"user_id":1},{"user_id":2}', (None,) * 6),
     (b"{'user_id':1}", (None,) * 6),
+    (b'{"user_id":1}]', (None,) * 6),
+    (b'{"user_id":1}] junk', (None,) * 6),
+    (b'{"user_id":1},0],[1', (None,) * 6),
     (b'{"user_id":"1","action":"like"}', (None, None, None, "like", None, None)),
     (b'{"user_id":1.5,"post_id":3000000000}', (None,) * 6),
     (b'{"tags":"solo","post_name":12}', (None, None, "12", None, None, None)),

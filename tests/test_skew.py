@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from feedweave.operators.skew import hot_keys, split_hot_join
+from feedweave.operators.skew import hot_keys, row_salt, split_hot_join
 
 
 def _skewed(spark):
@@ -26,3 +26,10 @@ def test_split_join_equals_plain_join(spark):
         plain = big.join(small, "k", how)
         split = split_hot_join(big, small, "k", how, [17])
         assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0, how
+
+
+def test_rows_keep_their_salt_in_another_order(spark):
+    big, _ = _skewed(spark)
+    salts = [{tuple(r) for r in df.withColumn("salt", row_salt(df, 16)).collect()}
+             for df in (big, big.repartition(5).orderBy(F.desc("v")))]
+    assert salts[0] == salts[1] and len({r[2] for r in salts[0]}) == 16
