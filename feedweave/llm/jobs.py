@@ -89,11 +89,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document as ids of a 32,000-piece vocabulary."""
+    """Every document as ids of a 32,000-piece vocabulary, and whether they give the text back."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     pieces = piece_encoding.piece_table(spark, vocabulary.default_path(PIECE_VOCABULARY))
-    return (piece_encoding.encode(docs, pieces)
-            .select("doc_id", F.size("ids").alias("n_pieces"), F.col("ids").alias("piece_ids")))
+    decoded = piece_encoding.decode(piece_encoding.encode(docs, pieces), pieces, name="decoded")
+    return decoded.select("doc_id", F.size("ids").alias("n_pieces"), F.col("ids").alias("piece_ids"),
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("comes_back"))
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,47 +1,41 @@
-"""Encoding texts into vocabulary pieces and back, as joins.
-
-A text is cut into words, which no piece crosses.  Every distinct word becomes a
-lattice: its substrings up to the longest piece's length meet the piece table
-in an equi-join, and the matches are the lattice's edges.  A fold over each
-word then picks the segmentation, once for the whole corpus.
-
-Documents take the commonest words from a table of bounded size that every task
-holds; only their other words are shuffled, to meet the segmented ones in a join.
-
-The vocabulary is a byte-pair one: its segmentation is not the path of the best
-total score but the result of merging neighbours, best piece first.  The fold
-therefore applies, step by step, the best edge that spans exactly two current
-symbols, which gives the same pieces as the vocabulary's own library.
+"""Encoding texts into vocabulary pieces and back.
+
+A text is cut into words, which no piece crosses.  The characters of a word and the
+pieces that its neighbouring parts can form are a lattice; encoding picks a path through it.
+The vocabulary is a byte-pair one: its path is not the one of the best total score but the result
+of joining neighbours, best piece first, until no two form a piece.  Every step is
+an equi-join of all neighbours of all waiting words with the table of
+pieces by their two parts, followed by the choice of the best match in each word.
+This gives the same pieces as the vocabulary's own library.
 Characters without a piece are written as their UTF-8 bytes.
+
+Each task keeps the words it has encoded, up to a bounded number, so frequent words are encoded
+once per task and nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
-from itertools import groupby, islice
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweave.session import new_work_dir
+from feedweave.llm import vocabulary
 
 SPACE = "▁"
 # A run of spaces with the letters after it, or a line feed; joined, the parts
 # give the text again.
-WORD = f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n"
-
-# The table of common words holds at most this many words of at most this length.
-COMMON_WORDS = 200_000
-COMMON_LENGTH = 40
+WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 
-# An edge is one number: its start times 2^20 plus its piece's id.
-ID_BITS = 20
+# Longer words are encoded one by one, in time that grows little faster than their length.
+LONG_WORD = 48
+# Words a task remembers, and characters of text it cuts into words at once.
+KNOWN_WORDS = 500_000
+CHARS_AT_ONCE = 1 << 22
 
 
 def piece_table(spark: SparkSession, path: str) -> DataFrame:
@@ -62,168 +56,164 @@ def piece_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, "id int, piece string, score double, bytes string")
 
 
-def marked_text(text: Column) -> Column:
-    """``text`` with visible spaces; one that isn't empty starts with a space."""
-    return F.when(F.length(text) > 0, F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))).otherwise("")
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """``(word, n)``: the distinct words of ``texts(marked)`` and how often they occur."""
-    words = F.regexp_extract_all("marked", F.lit(f"({WORD})"), F.lit(1))
-    return texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-
-
-def lattice(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
-    """``(word, n, edge)``: one row for every piece that occurs in a word of
-    ``words(word, n)``; a word with none has a row with a null edge.
-
-    Exploding rows and joining them to a broadcast keep their order, so the
-    edges of a word follow each other.
-    """
-    last = F.length("word")
-    spans = (words.withColumn("start", F.explode(F.sequence(F.lit(1), last)))
-             .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), last + 1 - F.col("start")))))
-             .withColumn("piece", F.substring(F.col("word"), F.col("start"), F.col("length"))))
-    edge = F.shiftleft((F.col("start") - 1).cast("long"), ID_BITS) + F.col("id")
-    return (spans.join(F.broadcast(pieces.where("piece is not null").select("piece", "id")), "piece", "left")
-            .where("id is not null or (start = 1 and length = 1)").select("word", "n", edge.alias("edge")))
-
-
-def merge_neighbours(word: str, edges: list[int], cost: list[float], length: list[int],
-                     first_byte: int) -> list[int]:
-    """Piece ids of ``word``: starting from single characters, the cheapest edge
-    that spans two neighbours joins them (the leftmost of equal ones) until none is left."""
-    piece_at = {}
-    for edge in edges:
-        start, piece = edge >> ID_BITS, edge & ((1 << ID_BITS) - 1)
-        piece_at[start, start + length[piece]] = piece
-    size = len(word)
-    end = list(range(1, size + 1))  # of the symbol that starts here; 0 once joined to the one before
-    before = list(range(-1, size))  # start of the symbol before the one that starts here
-    queue = [(cost[piece], start, stop) for (start, stop), piece in piece_at.items() if stop == start + 2]
-    heapify(queue)
-    while queue:
-        _, start, stop = heappop(queue)
-        middle = end[start]
-        if not middle or middle >= size or end[middle] != stop:
-            continue
-        end[start], end[middle], before[stop] = stop, 0, start
-        left = before[start]
-        for a, b in ((left, stop), (start, end[stop] if stop < size else 0)):
-            if a >= 0 and (a, b) in piece_at:
-                heappush(queue, (cost[piece_at[a, b]], a, b))
-    ids, start = [], 0
-    while start < size:
-        stop = end[start]
-        piece = piece_at.get((start, stop))
-        ids += [piece] if piece is not None else [first_byte + b for b in word[start:stop].encode()]
-        start = stop
-    return ids
-
-
-def segment(edges: DataFrame, cost: list[float], length: list[int], first_byte: int) -> DataFrame:
-    """``(word, n, ids)`` from the edges of a lattice, of which only one word's
-    are in memory at a time.  ``cost`` and ``length`` are those of each piece by
-    id; the 256 bytes have consecutive ids from ``first_byte`` on."""
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        words = ((word, n, merge_neighbours(word, [e for _, _, e in group if e is not None], cost, length, first_byte))
-                 for (word, n), group in groupby(rows, key=itemgetter(0, 1)))
-        while some := list(islice(words, 10_000)):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*some), (pa.string(), pa.int64(), pa.list_(pa.int32())))],
-                ["word", "n", "ids"])
-
-    return edges.mapInArrow(fold, "word string, n long, ids array<int>")
-
-
-def _lists(values: pa.Array, ends: list[int]) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), values)
-
-
-def encode_common(marked: Column, common) -> Column:
-    """``ids`` of a text's common words, and its ``other`` words with the places
-    in ``ids`` where theirs belong.  ``common`` is a broadcast dictionary."""
-
-    @F.arrow_udf("struct<ids: array<int>, other: array<string>, places: array<int>>")
-    def encode_known(texts: pa.Array) -> pa.Array:
-        known, words = common.value.get, re.compile(WORD)
-        ids, id_ends, other, places, other_ends = array("i"), [], [], [], []
-        for text in texts:
-            first = len(ids)
-            for word in words.findall(text.as_py()):
-                found = known(word)
-                if found is None:
-                    other.append(word)
-                    places.append(len(ids) - first)
-                else:
-                    ids.extend(found)
-            id_ends.append(len(ids))
-            other_ends.append(len(other))
-        return pa.StructArray.from_arrays(
-            [_lists(pa.array(np.frombuffer(ids, np.int32)), id_ends), _lists(pa.array(other, pa.string()), other_ends),
-             _lists(pa.array(places, pa.int32()), other_ends)], ["ids", "other", "places"])
-
-    return encode_known(marked)
-
-
-def insert_lists(ids: Column, places: Column, lists: Column) -> Column:
-    """``ids`` with each of ``lists`` put in at its place; no lists leave it as it is."""
+class PieceJoiner:
+    """Joins the characters of words into pieces.  ``rows`` are those of ``piece_table``."""
+
+    def __init__(self, rows: list):
+        number = {r.piece: r.id for r in rows if r.piece}
+        self.pieces = 1 + max((r.id for r in rows), default=0)
+        self.first_byte = next((r.id for r in rows if r.piece is None and r.bytes == "00"), 0)
+        # Characters that are part of pieces but none themselves get numbers after the pieces.
+        for char in sorted({c for piece in number for c in piece} - number.keys()):
+            number[char] = self.pieces + len(number)
+        self.width = 1 + max(number.values(), default=0)
+        self.of_char = np.full(0x110000, -1, np.int64)
+        for piece, i in number.items():
+            if len(piece) == 1:
+                self.of_char[ord(piece)] = i
+        cost = {r.id: -r.score for r in rows if r.piece}
+        parts = sorted((number[r.piece[:k]] * self.width + number[r.piece[k:]], r.id) for r in rows if r.piece
+                       for k in range(1, len(r.piece)) if r.piece[:k] in number and r.piece[k:] in number)
+        self.parts = np.array([p for p, _ in parts] + [np.iinfo(np.int64).max])
+        self.joined = np.array([i for _, i in parts] + [0])
+        self.cost = np.array([cost[i] for _, i in parts] + [0.0])
+
+    def match(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For neighbours, the place of their piece in the table and whether there is one."""
+        keys = left * self.width + right
+        place = np.searchsorted(self.parts, keys)
+        return place, (self.parts[place] == keys) & (left >= 0) & (right >= 0)
+
+    def _bytes_for_unknown(self, symbols: np.ndarray, chars: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        unknown = (symbols < 0) | (symbols >= self.pieces)
+        if not unknown.any():
+            return symbols, word
+        raw = [[self.first_byte + b for b in chr(c).encode()] if u else [s]
+               for s, c, u in zip(symbols.tolist(), chars.tolist(), unknown.tolist())]
+        return np.array([i for ids in raw for i in ids]), np.repeat(word, [len(ids) for ids in raw])
+
+    def join_all(self, words: list[str]) -> list[bytes]:
+        """The ids of every word, as little-endian 32-bit numbers."""
+        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        symbols, done = self.of_char[chars], []
+        while len(symbols):
+            place, fits = self.match(symbols[:-1], symbols[1:])
+            at = np.flatnonzero(fits & (word[1:] == word[:-1]))
+            owner, cost = word[at], self.cost[place[at]]
+            # The cheapest match of each word, the leftmost of equal ones.
+            first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[:len(owner)])
+            if not len(first):
+                done.append((symbols, chars, word))
+                break
+            lowest = np.minimum.reduceat(cost, first)
+            best = np.flatnonzero(cost == np.repeat(lowest, np.diff(np.append(first, len(owner)))))
+            best = best[np.append(True, owner[best[1:]] != owner[best[:-1]])]
+            at = at[best]
+            symbols[at] = self.joined[place[at]]
+            waiting = np.zeros(len(words), bool)
+            waiting[owner[best]] = True
+            kept = np.ones(len(symbols), bool)
+            kept[at + 1] = False
+            goes_on = waiting[word]
+            if not goes_on.all():
+                ended = ~goes_on
+                done.append((symbols[ended], chars[ended], word[ended]))
+                kept &= goes_on
+            symbols, chars, word = symbols[kept], chars[kept], word[kept]
+        symbols, chars, word = (np.concatenate(c) for c in zip(*done)) if done else (symbols, chars, word)
+        order = np.argsort(word, kind="stable")
+        ids, word = self._bytes_for_unknown(symbols[order], chars[order], word[order])
+        ends = (np.cumsum(np.bincount(word, minlength=len(words))) * 4).tolist()
+        raw = ids.astype("<i4").tobytes()
+        return [raw[a:b] for a, b in zip([0, *ends], ends)]
+
+    def join_long(self, word: str) -> bytes:
+        """The ids of one word of any length: the matches wait in a queue, cheapest first."""
+        chars = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        size, symbols = len(chars), self.of_char[chars]
+        place, fits = self.match(symbols[:-1], symbols[1:])
+        after = list(range(1, size + 1))
+        before = list(range(-1, size))
+        symbols = symbols.tolist()
+        queue = [(self.cost[p], i, symbols[i], symbols[i + 1], int(self.joined[p]))
+                 for i, p in zip(np.flatnonzero(fits).tolist(), place[fits].tolist())]
+        heapify(queue)
+        while queue:
+            _, left, a, b, piece = heappop(queue)
+            right = after[left]
+            if symbols[left] != a or right >= size or symbols[right] != b:
+                continue
+            symbols[left], symbols[right] = piece, None
+            after[left] = after[right]
+            before[after[left]] = left
+            for i, j in ((before[left], left), (left, after[left])):
+                if i >= 0 and j < size:
+                    place, fits = self.match(np.array([symbols[i]]), np.array([symbols[j]]))
+                    if fits[0]:
+                        heappush(queue, (self.cost[place[0]], i, symbols[i], symbols[j], int(self.joined[place[0]])))
+        left = [i for i, s in enumerate(symbols) if s is not None]
+        ids, _ = self._bytes_for_unknown(np.array([symbols[i] for i in left]), chars[left], np.zeros(len(left), int))
+        return ids.astype("<i4").tobytes()
+
+
+def marked_parts(text: str) -> Iterator[str]:
+    """``text`` with visible spaces, in parts that no word crosses; one that isn't empty starts with a space."""
+    start = SPACE if text else ""
+    for part in vocabulary.segments(text, CHARS_AT_ONCE):
+        yield start + part.replace(" ", SPACE)
+        start = ""
+
+
+def encode_texts(joiner: PieceJoiner, texts: Iterable[str], known: dict[str, bytes]) -> Iterator[bytes]:
+    """Ids of every text.  ``known`` holds encoded words and is added to."""
+    waiting, size = [], 0
+
+    def finish() -> Iterator[list[bytes]]:
+        new = {w for parts in waiting for words in parts for w in words}.difference(known)
+        short = [w for w in new if len(w) <= LONG_WORD]
+        known.update(zip(short, joiner.join_all(short)))
+        known.update((w, joiner.join_long(w)) for w in new if len(w) > LONG_WORD)
+        for parts in waiting:
+            yield b"".join([known[w] for words in parts for w in words])
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+
+    for text in texts:
+        waiting.append([WORD.findall(part) for part in marked_parts(text)])
+        size += len(text)
+        if size >= CHARS_AT_ONCE:
+            yield from finish()
+            waiting, size = [], 0
+    yield from finish()
+
+
+def encode(docs: DataFrame, pieces: DataFrame, text_col: str = "text", name: str = "ids") -> DataFrame:
+    """``docs`` plus ``name``: the piece ids of every row's text, in order; an empty
+    or null text has none.  Every row stays, repeated ones too."""
+    vocabulary_rows = docs.sparkSession.sparkContext.broadcast(pieces.orderBy("id").collect())  # bounded: the vocabulary
+    state = {}
 
     @F.arrow_udf("array<int>")
-    def insert(ids: pa.Array, places: pa.Array, lists: pa.Array) -> pa.Array:
-        rows = []
-        for known, at, extra in zip(ids, places, lists):
-            known = known.values.to_numpy()
-            if extra.is_valid:
-                counts = extra.values.value_lengths().to_numpy()
-                known = np.insert(known, np.repeat(at.values.to_numpy(), counts), extra.values.flatten().to_numpy())
-            rows.append(known)
-        return pa.array(rows, pa.list_(pa.int32()))
-
-    return insert(ids, places, lists)
-
-
-def encode(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-           common_words: int = COMMON_WORDS) -> DataFrame:
-    """``(id_col, ids)``: the piece ids of every row's text, in order; an empty
-    or null text has none.  Repeated ids stay separate rows.
-
-    ``docs`` is read more than once and must give the same rows each time, as a
-    stored table does.  ``common_words`` only moves work, never the result.
-    """
-    spark = docs.sparkSession
-    by_id = pieces.select("id", "piece", "score", "bytes").orderBy("id").collect()  # the vocabulary: bounded
-    cost = [-(r.score or 0.0) for r in by_id]
-    length = [len(r.piece or "") for r in by_id]
-    first_byte = next((r.id for r in by_id if r.piece is None and r.bytes == "00"), 0)
-
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col),
-                        marked_text(F.col(text_col)).alias("marked"))
-    path = f"{new_work_dir(spark, 'piece-encoding')}/words"
-    edges = lattice(count_words(texts), pieces, max(length, default=1))
-    segment(edges, cost, length, first_byte).write.parquet(path)
-    segmented = spark.read.parquet(path)
-    top = (segmented.where(F.length("word") <= COMMON_LENGTH).orderBy(F.desc("n"), "word")
-           .limit(common_words).select("word", "ids").toArrow())
-    common = spark.sparkContext.broadcast(
-        dict(zip(top["word"].to_pylist(), (array("i", ids) for ids in top["ids"].to_pylist()))))
-
-    parts = (texts.select("row", id_col, encode_common(F.col("marked"), common).alias("part"))
-             .select("row", id_col, "part.*"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))
-    found = (parts.select("row", F.posexplode("other").alias("place", "word")).join(segmented, "word")
-             .groupBy("row").agg(F.transform(in_order, lambda w: w["ids"]).alias("found")))
-    return parts.join(found, "row", "left").select(
-        id_col, insert_lists(F.col("ids"), F.col("places"), F.col("found")).alias("ids"))
-
-
-def decode(encoded: DataFrame, pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``(id_col, text)`` from ``encoded(id_col, ids)``."""
-    placed = (encoded.select(F.monotonically_increasing_id().alias("row"), id_col, "ids")
-              .select("row", id_col, F.posexplode_outer("ids").alias("place", "id")))
-    parts = F.sort_array(F.collect_list(F.struct("place", "bytes")))
-    raw = F.unhex(F.array_join(F.transform(parts, lambda p: p["bytes"]), ""))
-    return (placed.join(F.broadcast(pieces.select("id", "bytes")), "id", "left").groupBy("row", id_col)
-            .agg(F.regexp_replace(F.decode(raw, "UTF-8"), "^ ", "").alias("text")).drop("row"))
+    def piece_ids(texts: pa.Array) -> pa.Array:
+        if not state:
+            state.update(joiner=PieceJoiner(vocabulary_rows.value), known={})
+        found = list(encode_texts(state["joiner"], (t.as_py() or "" for t in texts), state["known"]))
+        ends = np.cumsum([0] + [len(ids) // 4 for ids in found], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
+
+    return docs.withColumn(name, piece_ids(F.col(text_col)))
+
+
+def decode(encoded: DataFrame, pieces: DataFrame, ids_col: str = "ids", name: str = "text") -> DataFrame:
+    """``encoded`` plus ``name``: the text that the ids stand for; null ids give an empty text."""
+    parts = encoded.sparkSession.sparkContext.broadcast(
+        [bytes.fromhex(r.bytes) for r in pieces.orderBy("id").collect()])
+
+    @F.arrow_udf("string")
+    def text_of(lists: pa.Array) -> pa.Array:
+        part = parts.value
+        texts = (b"".join([part[i] for i in ids.values.to_numpy().tolist()]) if ids.is_valid else b"" for ids in lists)
+        return pa.array([t.removeprefix(b" ").decode("utf-8", "replace") for t in texts], pa.string())
+
+    return encoded.withColumn(name, text_of(F.col(ids_col)))

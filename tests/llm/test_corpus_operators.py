@@ -218,14 +218,29 @@ def test_pieces_equal_the_library_and_decode(spark):
     import sentencepiece
     path = vocabulary.default_path("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    texts = ["Hello world, the  quick   foxes", " lead", "a\nb\n\nc", "日本語 naïve 𝄞", "", None, "<s> hi"]
+    texts = ["Hello world, the  quick   foxes", " lead", "a\nb\n\nc", "日本語 naïve 𝄞", "", None, "<s> hi", " " * 3000 + "x",
+             "unbroken" * 40 + "日本" * 50, "the the the", PROSE, LONG]
     pieces = piece_encoding.piece_table(spark, path)
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts + texts)], "doc_id long, text string, piece string")
     encoded = piece_encoding.encode(docs, pieces)
-    ids = {r.doc_id: r.ids for r in encoded.collect()}
-    assert ids == {i: library.encode(t or "") for i, t in enumerate(texts)}
-    joined = piece_encoding.encode(docs, pieces, common_words=2)
-    assert {r.doc_id: r.ids for r in joined.collect()} == ids
-    assert piece_encoding.encode(docs.limit(0), pieces).count() == 0
-    back = {r.doc_id: r.text for r in piece_encoding.decode(encoded, pieces).collect()}
-    assert back == {i: t or "" for i, t in enumerate(texts)}
+    assert [r.ids for r in encoded.orderBy("doc_id").collect()] == [library.encode(t or "") for t in texts] * 2
+    assert encoded.limit(0).count() == 0
+    back = piece_encoding.decode(encoded, pieces, name="back").orderBy("doc_id").collect()
+    assert [r.back for r in back] == [t or "" for t in texts] * 2
+
+
+def test_both_ways_to_join_pieces_agree(spark):
+    joiner = piece_encoding.PieceJoiner(piece_encoding.piece_table(spark, vocabulary.default_path("piece_bpe_32k.model")).collect())
+    rng = np.random.default_rng(8)
+    words = ["".join(rng.choice(list("aeiournst▁é日Ω𝄞"), int(rng.integers(1, 40)))) for _ in range(2000)]
+    assert joiner.join_all(words) == [joiner.join_long(w) for w in words]
+    assert joiner.join_all([]) == [] and len(joiner.join_long("abcdefgh日" * 12_000)) > 0
+
+
+def test_long_runs_of_spaces(spark, path):
+    text = " " * 2_000_000 + "a"
+    docs = spark.createDataFrame([(1, text), (2, "b c")], "doc_id long, text string")
+    counts = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, path).collect()}
+    assert counts == {1: len(library_ids(path, text)), 2: 2}
+    pieces = packing.cut_into_pieces(docs, path, capacity=1 << 22).collect()
+    assert {r.doc_id: r.length for r in pieces} == {i: n + 1 for i, n in counts.items()}
