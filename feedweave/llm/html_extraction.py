@@ -3,14 +3,14 @@
 Pages of one host are filled from common templates.  What belongs to a template
 shows in how often it occurs: tokens that have the same number of occurrences
 on every page of the host form an equivalence class.  A class that holds markup
-as well as text, on enough pages, is part of the template, and its text (a
-slogan, "Read more") is the same everywhere.  A token is identified together
+as well as text, on most of the host's pages, is part of the template, and its text (a
+slogan, "Read more") is the same everywhere, inside articles too.  A token is identified together
 with the elements around it, so classes nest as the elements do.  The text that
-is left fills the template's slots; slots inside menus, headers, footers,
-sidebars, notices, adverts, forms and comments are dropped by the element or
-class name that encloses them, and a page with an article or main element is
-reduced to the slots inside it.  Text inside an article is never template text,
-so articles that a site shows on several pages stay whole.
+is left fills the template's slots.
+
+Slots in menus, headers, footers, sidebars, notices, adverts, forms and comments are dropped by the
+element or class name that encloses them, unless that only frames the article.  Of the
+others, those inside articles or those outside are the page's text, whichever are longer.
 """
 
 from __future__ import annotations
@@ -47,18 +47,26 @@ NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var wbr br".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-BOILERPLATE_ELEMENTS = set("head nav header footer aside form menu button dialog".split())
+BOILERPLATE_ELEMENTS = set("head nav header footer aside menu button dialog".split())
 BOILERPLATE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo "
     "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Words that only say what kind of part a class names: "comment-list" is comments, "share-price" is not sharing.
+STRUCTURE_WORDS = set(
+    "area bar block body bottom box button buttons col column container content form global group holder icon "
+    "icons id inner item items js left link links list main outer page panel primary right row secondary section "
+    "site slot thread top unit wrap wrapper zone".split())
 ARTICLE_ELEMENTS = {"article", "main"}
 
 
 class Slot(NamedTuple):
+    """A piece of text with the elements around it: ``doubtful`` are those that look like boilerplate by their
+    class or because they are forms, ``article`` is the outermost article (0 if none)."""
     text: str
     path: int
-    in_article: bool
+    article: int
+    doubtful: tuple[int, ...]
     new_block: bool
 
 
@@ -67,33 +75,35 @@ class Element(NamedTuple):
     name: str
     path: int
     dropped: bool
-    in_article: bool
+    article: int
+    doubtful: tuple[int, ...]
 
 
-def is_boilerplate(name: str, attrs: str) -> bool:
-    """Whether an element is none of the page's own text by its name, or by a
-    word of its class, id or role."""
-    if name in BOILERPLATE_ELEMENTS:
-        return True
-    if not attrs or name in {"html", "body", *ARTICLE_ELEMENTS}:
+def named_boilerplate(name: str, attrs: str) -> bool:
+    """Whether an element's class, id or role names it as none of the page's own text."""
+    if not attrs or name in ("html", "body", "main") or (name in INLINE and name != "a"):
         return False
-    return any(word in BOILERPLATE_NAMES for value in NAMES.findall(attrs)
-               for word in re.split(r"[^a-z]+", value.lower()))
+    for value in NAMES.findall(attrs):
+        for token in value.strip("\"'").lower().split():
+            words = {word for word in re.split(r"[^a-z]+", token) if word}
+            if words & BOILERPLATE_NAMES and words <= BOILERPLATE_NAMES | STRUCTURE_WORDS:
+                return True
+    return False
 
 
 def read_page(html: str) -> tuple[list[int], list[Slot]]:
     """The markup tokens of a page, each with the elements around it, and the
     pieces of text outside boilerplate elements."""
     markup, slots = [], []
-    open_elements = [Element("", 0, False, False)]
+    open_elements = [Element("", 0, False, 0, ())]
     open_names: Counter[str] = Counter()
-    at, new_block = 0, True
+    at, new_block, number = 0, True, 0
 
     def add_text(text: str) -> None:
         nonlocal new_block
         top = open_elements[-1]
         if text and not top.dropped:
-            slots.append(Slot(text, top.path, top.in_article, new_block))
+            slots.append(Slot(text, top.path, top.article, top.doubtful, new_block))
             new_block = False
 
     for token in MARKUP.finditer(html):
@@ -119,15 +129,41 @@ def read_page(html: str) -> tuple[list[int], list[Slot]]:
             markup.append(path)
         # Paragraphs and inline elements are often left open, so they are no
         # surroundings unless they are boilerplate themselves.
-        attrs = (token["attrs"] or "").strip("/ ")
-        dropped = top.dropped or is_boilerplate(name, attrs)
-        if name not in VOID and (dropped != top.dropped or (name not in INLINE and name != "p")):
-            open_elements.append(Element(name, path, dropped, top.in_article or name in ARTICLE_ELEMENTS))
+        number += 1
+        dropped = top.dropped or name in BOILERPLATE_ELEMENTS
+        doubtful = name == "form" or named_boilerplate(name, (token["attrs"] or "").strip("/ "))
+        if name not in VOID and (dropped != top.dropped or doubtful or (name not in INLINE and name != "p")):
+            article = top.article or (number if name in ARTICLE_ELEMENTS and not doubtful else 0)
+            open_elements.append(Element(name, path, dropped, article, (*top.doubtful, number) if doubtful else top.doubtful))
             open_names[name] += 1
     add_text(html[at:])
     return markup, slots
 
 
+def size_by(slots: list[Slot], key) -> Counter:
+    """Characters of text, without white space at the ends, by each of ``key(slot)``."""
+    sizes: Counter = Counter()
+    for slot in slots:
+        for k in key(slot):
+            sizes[k] += len(slot.text.strip())
+    return sizes
+
+
+def own_slots(slots: list[Slot]) -> list[Slot]:
+    """The slots outside doubtful elements.  A doubtful element that holds the page's
+    longest article, or a form with most of its text, is only a frame and doesn't count."""
+    frames: set[int] = set()
+    if any(s.doubtful for s in slots):
+        articles = size_by(slots, lambda s: [s.article] if s.article else [])
+        if articles:
+            longest = max(articles, key=articles.get)
+            # What is open around all of the article's text stands round the article itself.
+            frames = set.intersection(*(set(s.doubtful) for s in slots if s.article == longest))
+        held = size_by(slots, lambda s: s.doubtful[:1])
+        frames |= {e for e, size in held.items() if not articles and 2 * size > size_by(slots, lambda s: [0])[0]}
+    return [s for s in slots if frames.issuperset(s.doubtful)]
+
+
 def text_key(slot: Slot) -> int:
     """64-bit key of a slot's text and the elements around it."""
     return xxhash.xxh64_intdigest(" ".join(slot.text.split()), slot.path) - (1 << 63)
@@ -135,12 +171,20 @@ def text_key(slot: Slot) -> int:
 
 def main_text(html: str, template_texts: frozenset[int] = frozenset()) -> str:
     """The text of a page's slots: character references decoded, white space
-    within a block reduced to single spaces, blocks joined by line feeds."""
-    slots = read_page(html)[1]
-    if any(s.in_article for s in slots):
-        slots = [s for s in slots if s.in_article]
-    elif template_texts:
-        slots = [s for s in slots if not s.text.strip() or text_key(s) not in template_texts]
+    within a block reduced to single spaces, blocks joined by line feeds.
+
+    Articles are the page's text if they hold at least half of what is left; otherwise
+    they are teasers beside it.
+    """
+    slots = own_slots(read_page(html)[1])
+    if template_texts:
+        filled = [s for s in slots if not s.text.strip() or text_key(s) not in template_texts]
+        size = size_by(filled, lambda s: [0])[0]
+        # Text that a site repeats on most pages but that leaves little else on this one is what the page is about.
+        if 4 * size > size_by(slots, lambda s: [0])[0]:
+            slots = filled
+    inside = size_by(slots, lambda s: [s.article > 0])
+    slots = [s for s in slots if (s.article > 0) == (inside[True] >= inside[False])] if inside[True] else slots
     blocks: list[list[str]] = []
     for slot in slots:
         if slot.new_block or not blocks:
@@ -165,7 +209,7 @@ def template_texts(pages: DataFrame, host: Column, html_col: str = "html",
             for where, html in zip(batch.column(0), batch.column(1)):
                 page = html.as_py() or ""
                 markup, slots = read_page(page)
-                texts = [text_key(s) for s in slots if not s.in_article and s.text.strip()]
+                texts = [text_key(s) for s in own_slots(slots) if s.text.strip()]
                 if texts:
                     hosts.append(where.as_py())
                     hashes.append(xxhash.xxh64_intdigest(page) - (1 << 63))
@@ -185,11 +229,14 @@ def template_texts(pages: DataFrame, host: Column, html_col: str = "html",
               .agg(F.count(F.lit(1)).alias("pages"), F.sum(F.shiftrightunsigned(entry, 33)).alias("v1"),
                    F.sum(entry.bitwiseAND(F.lit(0x7FFFFFFF))).alias("v2"))
               .where(F.col("pages") >= min_pages))
-    return (tokens.groupBy("host", "pages", "v1", "v2")
-            .agg(F.bool_or(~F.col("is_text")).alias("has_markup"),
-                 F.collect_list(F.when(F.col("is_text"), F.col("key"))).alias("texts"))
-            .where("has_markup and size(texts) > 0")
-            .groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("texts")))
+    classes = (tokens.groupBy("host", "pages", "v1", "v2")
+               .agg(F.bool_or(~F.col("is_text")).alias("has_markup"),
+                    F.collect_list(F.when(F.col("is_text"), F.col("key"))).alias("texts")))
+    # The outermost markup is on every page of the host, so the largest class tells their number.
+    found = classes.groupBy("host").agg(
+        F.max("pages").alias("all"), F.collect_list(F.when(F.col("has_markup"), F.struct("pages", "texts"))).alias("c"))
+    common = F.filter("c", lambda c: c["pages"] * 2 >= F.col("all"))
+    return found.select("host", F.flatten(F.transform(common, lambda c: c["texts"])).alias("texts")).where("size(texts) > 0")
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",

@@ -142,6 +142,38 @@ def test_page_text_and_template_text(spark):
         assert "Follow" not in r.text and r.text.startswith(f"Story {r.page_id} & more"), r.text
 
 
+STORY = "<p>A long story about the town.</p><p>It ends well.</p>"
+
+
+@pytest.mark.parametrize("page,text", [
+    (f'<div class="layout has-sidebar"><article>{STORY}</article></div>', None),
+    (f'<form action="/"><nav>Menu</nav><article>{STORY}</article><input></form>', None),
+    (f'<form action="/"><div>{STORY}</div></form>', None),
+    (f'<div class="banner-wrapper"><article>{STORY}</article></div>', None),
+    ('<article><p>Type:<pre>x = 1 <span class="comment"># set x</span></pre></article>', "Type:\nx = 1 # set x"),
+    ('<article><p>Today<div class="share-price">Shares rose 5%</div></article>', "Today\nShares rose 5%"),
+    (f'<article>{STORY}</article><article class="comment">I was there and it was nothing like that at all, believe me.</article>', None),
+    (f'<article>{STORY}<div class="comment-list">No!</div><form>Your name</form></article>', None),
+    (f'<div>{STORY}</div><article>Read this next</article>', None),
+    ('', ""), ("<article>", "")])
+def test_what_holds_the_article_is_kept(page, text):
+    expected = "A long story about the town.\nIt ends well." if text is None else text
+    assert html_extraction.main_text(f"<html><body>{page}<footer>end</footer></body></html>" if page else page) == expected
+
+
+def test_template_text_inside_articles(spark):
+    page = lambda i, story: f"<html><body><nav>{i}</nav><article><h2>Town news</h2><p>{story}</p></article></body></html>"
+    pages = [(i, "http://a.b/", page(i, f"Story number {i} of this year")) for i in range(12)]
+    pages += [(20 + i, "http://c.d/", page(i, "One story on every page")) for i in range(12)]
+    pages += [(40, None, page(0, "Alone"))]
+    found = html_extraction.extract_text(spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, host string"))
+    text = {r.page_id: r.text for r in found.collect()}
+    assert [text[i] for i in range(12)] == [f"Story number {i} of this year" for i in range(12)], "the template's slot"
+    assert all(text[20 + i] == "Town news\nOne story on every page" for i in range(12)), "shown again, not a template"
+    assert text[40] == "Town news\nAlone"
+    assert html_extraction.extract_text(found.drop("text").limit(0)).count() == 0
+
+
 def test_copied_pages_keep_their_text(spark):
     pages = [(i, "http://a.b/", "<html><body><div><p>The whole story</div></body></html>") for i in range(12)]
     found = html_extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
