@@ -259,6 +259,9 @@ def test_pieces_equal_the_library_and_decode(spark):
     assert encoded.limit(0).count() == 0
     back = piece_encoding.decode(encoded, pieces, name="back").orderBy("doc_id").collect()
     assert [r.back for r in back] == [t or "" for t in texts] * 2
+    first_byte = pieces.where("bytes = 'C3' and piece is null").first().id
+    odd = spark.createDataFrame([(1, [first_byte]), (2, None), (3, [])], "doc_id int, ids array<int>")
+    assert [r.text for r in piece_encoding.decode(odd, pieces).orderBy("doc_id").collect()] == ["\ufffd", "", ""]
 
 
 def test_both_ways_to_join_pieces_agree(spark):
