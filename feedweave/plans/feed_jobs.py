@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweave.operators import feed
-from feedweave.operators.ratings import registered_user_ids
+from feedweave.operators import feed, recommend
+from feedweave.operators.popular import popular_feed as popular_posts
+from feedweave.operators.ratings import interaction_ratings, registered_user_ids
+from feedweave.plans.rating_jobs import INTERACTION_RATINGS_SQL
 from feedweave.session import new_work_dir
 from feedweave.sources.tables import read_table
 
@@ -115,6 +117,16 @@ def member_page(spark: SparkSession, feed_table: str, user_id: int) -> DataFrame
     return page.coalesce(1).sortWithinPartitions("slot")
 
 
+def popular_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most popular posts, those of their interests first, for every member
+    without a usable list."""
+    accounts = read_table(spark, tables_dir, "accounts", ["user_id", "tags"])
+    events = read_table(spark, tables_dir, "post_events")
+    interests = recommend.user_interest_tags(accounts)
+    members = interests.join(feed.without_picks(interests, _latest(spark, tables_dir)), "user_id", "left_semi")
+    return popular_posts(members, interaction_ratings(events, accounts), recommend.post_tags(events))
+
+
 NEWEST_DOCUMENT_SQL = """
 SELECT user_id, arg_max_null(doc_id, ("timestamp", doc_id)) AS doc_id,
        arg_max_null(tags, ("timestamp", doc_id)) AS tags,
@@ -213,3 +225,25 @@ SELECT m.user_id, CAST(g.i AS INTEGER) AS slot, CAST(g.i // 3 AS INTEGER) AS gri
 FROM members m CROSS JOIN range(9) AS g(i)
 LEFT JOIN assembled a ON a.user_id = m.user_id AND a.slot = g.i
 """
+
+# Ranks every post for every member.
+POPULAR_FEED_SQL = "WITH ratings AS (" + INTERACTION_RATINGS_SQL + """), popularity AS (
+  SELECT post_id, sum(CAST(rating AS DECIMAL(20, 6))) AS total FROM ratings GROUP BY post_id
+), post_tags AS (
+  SELECT post_id, arg_min_null(tags, (event_time, source_partition, source_offset)) AS tags
+  FROM post_events WHERE post_id IS NOT NULL GROUP BY post_id
+), members AS (
+  SELECT user_id, min(tags) AS tags FROM accounts
+  WHERE user_id IS NOT NULL AND user_id NOT IN (
+    SELECT user_id FROM (SELECT user_id, arg_max_null(recommendations, ("timestamp", doc_id)) AS picks
+                         FROM user_recommendations GROUP BY user_id) WHERE len(picks) > 0 AND user_id IS NOT NULL)
+  GROUP BY user_id
+), ranked AS (
+  SELECT m.user_id, p.post_id, p.total,
+         coalesce(len(list_filter(list_intersect(m.tags, t.tags), lambda x: x IS NOT NULL)) > 0, false) AS tag_match
+  FROM members m CROSS JOIN popularity p LEFT JOIN post_tags t ON t.post_id = p.post_id
+)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY tag_match DESC, total DESC, post_id) - 1 AS INTEGER) AS slot,
+       post_id, CAST(total AS DOUBLE) AS popularity, tag_match
+FROM ranked QUALIFY slot < 9
+"""

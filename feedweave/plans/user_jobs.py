@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave.functions.time import day_of
-from feedweave.operators import users
-from feedweave.session import new_work_dir
+from feedweave.operators import merging, users
+from feedweave.session import checkpointed, new_work_dir
 from feedweave.sources.tables import read_table
 
 POOL_LO = 1
@@ -75,6 +75,22 @@ def duplicate_account_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "accounts", ["account_id", "user_id", "username"]))
 
 
+def merge_duplicate_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the documents that racing sign-ups left for one member.
+
+    The event log and the stored recommendations are written anew in the work folder, with
+    the surviving id in place of each id that gave way.  Returns every
+    account document with its member.
+    """
+    accounts = read_table(spark, tables_dir, "accounts", ["account_id", "user_id", "username"])
+    survivors = checkpointed(merging.surviving_ids(accounts))
+    work = new_work_dir(spark, "merged-accounts")
+    for name in ("post_events", "user_recommendations"):
+        merging.move_to_survivors(read_table(spark, tables_dir, name), survivors).write.parquet(f"{work}/{name}.parquet")
+    merging.merge_duplicate_accounts(accounts, survivors).write.parquet(f"{work}/accounts.parquet")
+    return read_table(spark, work, "accounts")
+
+
 FREE_POOL_IDS_SQL = """
 SELECT r.id AS user_id FROM range(1, 1001) AS r(id)
 WHERE r.id NOT IN (SELECT user_id FROM accounts WHERE user_id IS NOT NULL)
@@ -121,3 +137,23 @@ UNION ALL
 SELECT 'username', username, count(*), min(account_id)
 FROM accounts WHERE username IS NOT NULL GROUP BY username HAVING count(*) > 1
 """
+
+# Follows shared names from id to id until no new id turns up.
+MERGED_ACCOUNTS_SQL = """
+WITH RECURSIVE reach AS (
+  SELECT DISTINCT user_id AS id, user_id AS seen FROM accounts WHERE user_id IS NOT NULL
+  UNION
+  SELECT r.id, b.user_id FROM reach r JOIN accounts a ON a.user_id = r.seen
+  JOIN accounts b ON b.username = a.username WHERE b.user_id IS NOT NULL
+), members AS (
+  SELECT id, min(seen) AS member_id FROM reach GROUP BY id
+), owned AS (
+  SELECT a.*, m.member_id FROM (
+    SELECT account_id, user_id, username,
+           coalesce(user_id, min(user_id) OVER (PARTITION BY username)) AS anchor FROM accounts) a
+  LEFT JOIN members m ON m.id = a.anchor
+)
+SELECT account_id, user_id, username, member_id,
+       count(*) OVER (PARTITION BY member_id, CASE WHEN member_id IS NULL THEN coalesce('n' || username, 'd' || account_id) END) AS documents
+FROM owned
+"""
