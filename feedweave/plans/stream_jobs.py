@@ -20,6 +20,7 @@ from feedweave.sources.committed import CommittedTable
 from feedweave.sources.tables import read_table
 from feedweave.sources.topic import read_event_stream
 from feedweave.streaming import ingest as streams
+from feedweave.streaming.settled import start_settled_counts
 
 DRAIN = {"availableNow": True}
 
@@ -73,6 +74,13 @@ def read_watermarked_counts(spark: SparkSession, work: str) -> DataFrame:
         "window_start", "window_end", "action", "count")
 
 
+def drain_settled_counts(spark: SparkSession, topic_dir: str, work: str) -> None:
+    """Count what has arrived in ``topic_dir`` since the last call with the same ``work`` folder: one-minute
+    windows, each reported when it closes and again when late records change it."""
+    events = parse_event_payloads(read_event_stream(spark, "parquet", topic_dir))
+    streams.await_all([start_settled_counts(events, f"{work}/counts", f"{work}/checkpoints/settled", trigger=DRAIN)])
+
+
 def stream_tumbling_counts_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute tumbling counts emitted once each window closes under a
     two-minute watermark."""
