@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweave.operators.components import connected_components
+from feedweave.operators.skew import split_hot_join
 from feedweave.session import checkpointed
 
 SHINGLE_WORDS = 4
@@ -170,6 +171,15 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
             .mapInArrow(search, "a long, b long"))
 
 
+def frequent(nodes: DataFrame) -> list[int]:
+    """Fingerprints of ``nodes(fp, n)`` that more than an average shuffle partition's share of all
+    documents have, or more than 1% if that is less.  There are never more than
+    the number of shuffle partitions, or 100."""
+    share = max(100, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    total = nodes.agg(F.sum("n")).first()[0] or 0
+    return [r["fp"] for r in nodes.where((F.col("n") * share > total) & (F.col("n") > share)).select("fp").collect()]
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row per input row: ``id_col``, ``fp`` (signed 64-bit fingerprint)
@@ -181,16 +191,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     but never names it; a component of such rows has a null ``component_id``.
     """
     marked = checkpointed(docs.select(F.col(id_col), fingerprint(F.col(text_col), shingle_words).alias("fp")))
-    nodes = checkpointed(marked.groupBy("fp").agg(F.min(id_col).alias("first_id")))
+    nodes = checkpointed(marked.groupBy("fp").agg(F.min(id_col).alias("first_id"), F.count(F.lit(1)).alias("n")))
     groups = connected_components(near_links(nodes.select("fp"), radius))
     # Only fingerprints with a link are in ``groups``; the others stand alone.
     linked = groups.join(nodes, groups["node"] == nodes["fp"]).select("fp", "component", "first_id")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("linked_id"))
     named = linked.join(smallest, "component").select("fp", "linked_id")
-    # Written out so that the last join can split a fingerprint that very many rows share.
-    components = checkpointed(nodes.join(named, "fp", "left")
-                              .select("fp", F.coalesce("linked_id", "first_id").alias("component_id")))
-    return marked.join(components, "fp").select(id_col, "fp", "component_id")
+    components = (nodes.join(named, "fp", "left")
+                  .select("fp", F.coalesce("linked_id", "first_id").alias("component_id")))
+    # The documents of a fingerprint that very many share are spread over tasks.
+    return (split_hot_join(marked, components, "fp", hot=frequent(nodes))
+            .select(id_col, "fp", "component_id"))
 
 
 def keep_one_per_component(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
