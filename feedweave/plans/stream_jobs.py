@@ -17,7 +17,7 @@ from feedweave.operators.skew import hot_keys
 from feedweave.schemas import PAYLOAD_FIELDS
 from feedweave.session import new_work_dir
 from feedweave.sources.committed import CommittedTable
-from feedweave.sources.tables import read_table
+from feedweave.sources.tables import read_table, table_path
 from feedweave.sources.topic import read_event_stream
 from feedweave.streaming import ingest as streams
 from feedweave.streaming.settled import start_settled_counts
@@ -27,8 +27,8 @@ DRAIN = {"availableNow": True}
 
 def _topic_stream(spark: SparkSession, tables_dir: str, options: dict | None = None) -> DataFrame:
     """The ``topic_messages`` table of ``tables_dir`` as a stream of records."""
-    opts = {"pathGlobFilter": "topic_messages.parquet", **(options or {})}
-    return read_event_stream(spark, "parquet", tables_dir, opts)
+    # The braces make the path a pattern, which the stream reader takes for one file as well as for a folder of files.
+    return read_event_stream(spark, "parquet", table_path(tables_dir, "{topic_messages}"), options)
 
 
 def ingest_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:

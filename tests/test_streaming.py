@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedweave.operators.activity import sliding_action_counts
 from feedweave.operators.ingest import parse_event_payloads
+from feedweave.plans import stream_jobs
 from feedweave.sources.topic import read_event_stream
 from feedweave.streaming import ingest as streams
 
@@ -131,3 +132,16 @@ def test_clean_ratings_stream(spark, work):
                                     trigger=DRAIN, hot_users=[1])
     streams.await_all([q])
     assert spark.read.parquet(f"{work}/out2").exceptAll(out).count() == 0
+
+
+# Jobs over a topic table, by the number of rows they return for the three records below.
+TOPIC_JOBS = {
+    "ingest_event_log": 3,
+}
+
+
+@pytest.mark.parametrize("job", TOPIC_JOBS)
+def test_topic_table_may_be_a_folder_of_files(spark, work, job):
+    deliver(spark, f"{work}/topic_messages.parquet", [[1, 7], [400]])
+    spark.createDataFrame([(1,)], "user_id bigint").write.parquet(f"{work}/accounts.parquet")
+    assert getattr(stream_jobs, job)(spark, work).count() == TOPIC_JOBS[job]
