@@ -137,6 +137,7 @@ def test_clean_ratings_stream(spark, work):
 # Jobs over a topic table, by the number of rows they return for the three records below.
 TOPIC_JOBS = {
     "ingest_event_log": 3,
+    "ingest_service": 5,
 }
 
 
