@@ -138,6 +138,7 @@ def test_clean_ratings_stream(spark, work):
 TOPIC_JOBS = {
     "ingest_event_log": 3,
     "ingest_service": 5,
+    "latest_window_snapshot": 5,
 }
 
 
