@@ -139,6 +139,7 @@ TOPIC_JOBS = {
     "ingest_event_log": 3,
     "ingest_service": 5,
     "latest_window_snapshot": 5,
+    "live_activity_view": 5,
 }
 
 
