@@ -140,6 +140,7 @@ TOPIC_JOBS = {
     "ingest_service": 5,
     "latest_window_snapshot": 5,
     "live_activity_view": 5,
+    "preview_stream_batches": 3,
 }
 
 
