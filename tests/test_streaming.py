@@ -141,6 +141,7 @@ TOPIC_JOBS = {
     "latest_window_snapshot": 5,
     "live_activity_view": 5,
     "preview_stream_batches": 3,
+    "store_interactions_once": 3,
 }
 
 
