@@ -142,6 +142,7 @@ TOPIC_JOBS = {
     "live_activity_view": 5,
     "preview_stream_batches": 3,
     "store_interactions_once": 3,
+    "stream_action_counts": 5,
 }
 
 
