@@ -143,6 +143,7 @@ TOPIC_JOBS = {
     "preview_stream_batches": 3,
     "store_interactions_once": 3,
     "stream_action_counts": 5,
+    "stream_tumbling_counts_append": 1,
 }
 
 
