@@ -144,6 +144,7 @@ TOPIC_JOBS = {
     "store_interactions_once": 3,
     "stream_action_counts": 5,
     "stream_tumbling_counts_append": 1,
+    "stream_clean_ratings": 3,
 }
 
 
