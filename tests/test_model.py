@@ -146,3 +146,24 @@ def test_large_side_paths_match(spark, monkeypatch):
     a = factorize.top_k(small, 4, chunk_rows=4)
     b = factorize.top_k(small, 4)
     assert a.select("user_id", "rank", "post_id").exceptAll(b.select("user_id", "rank", "post_id")).count() == 0
+
+
+def test_pairs_of_an_id_are_summed_where_they_lie(spark, monkeypatch):
+    rows = _rows()
+    ratings = spark.createDataFrame(rows, "user_id bigint, post_id bigint, rating double")
+    solved = []
+    solve = factorize.solve_side
+    monkeypatch.setattr(factorize, "solve_side", lambda *args: solved.append(solve(*args)) or solved[-1])
+    whole = factorize.train_pairs(ratings, 7, rank=3, max_iter=2, parts=4)
+    assert len(solved) == 4
+    assert not any("Exchange" in df._jdf.queryExecution().executedPlan().toString() for df in solved)
+    # With the largest ids spread over all partitions the model is the same.
+    monkeypatch.setattr(factorize, "PAIRS_TOGETHER", 2)
+    spread = factorize.train_pairs(ratings.where("user_id < 3"), 7, rank=3, max_iter=2, parts=8)
+    monkeypatch.setattr(factorize, "PAIRS_TOGETHER", 1 << 17)
+    plain = factorize.train_pairs(ratings.where("user_id < 3"), 7, rank=3, max_iter=2, parts=8)
+    assert any("Exchange" in df._jdf.queryExecution().executedPlan().toString() for df in solved[4:8])
+    for side in ("users", "posts"):
+        a, b = ({r.id: r.f for r in getattr(m, side).collect()} for m in (spread, plain))
+        assert a.keys() == b.keys() and all(np.allclose(a[i], b[i], atol=1e-9) for i in a)
+    assert whole.users.count() == 12
