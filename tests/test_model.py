@@ -167,3 +167,12 @@ def test_pairs_of_an_id_are_summed_where_they_lie(spark, monkeypatch):
         a, b = ({r.id: r.f for r in getattr(m, side).collect()} for m in (spread, plain))
         assert a.keys() == b.keys() and all(np.allclose(a[i], b[i], atol=1e-9) for i in a)
     assert whole.users.count() == 12
+
+
+def test_objective_reads_no_pair_again(spark, monkeypatch):
+    ratings = spark.createDataFrame(_rows(), "user_id bigint, post_id bigint, rating double")
+    joined = []
+    join = factorize.DataFrame.join
+    monkeypatch.setattr(type(ratings), "join", lambda *args, **kwargs: joined.append(args) or join(*args, **kwargs))
+    assert len(factorize.train_pairs(ratings, 7, rank=3, max_iter=2, track_loss=True).losses) == 2
+    assert not joined
