@@ -162,3 +162,22 @@ def test_active_members_are_paired_in_rows(spark, monkeypatch):
     for r in sorted(similar.similar_posts(fans).collect()):
         got.setdefault(r.post_id, []).append(r.similar_post_id)
     assert got == expected
+
+
+def test_pairs_of_very_active_members_are_not_listed(spark, monkeypatch):
+    monkeypatch.setattr(similar, "ACTIVE_POSTS", 30)
+    monkeypatch.setattr(similar, "ACTIVE_MEMBERS", 3)
+    # Made-up likes: four members like a large part of the posts, the others a few.
+    liked = {p: {u for u in range(4) if (p * 7 + u * 3) % (u + 2) or p % 11 == u} | {4 + (p * p + j * 5) % 60 for j in range(p % 4)} for p in range(90)}
+    fans = spark.createDataFrame([(u, p) for p in liked for u in liked[p]], "user_id long, post_id long")
+    expected = {}
+    for p in liked:
+        near = sorted((-len(liked[p] & liked[q]) / len(liked[p] | liked[q]), q) for q in liked if q != p and liked[p] & liked[q])
+        expected |= {(p, i + 1): (q, len(liked[p] & liked[q]), -s) for i, (s, q) in enumerate(near[:9])}
+    paired, count = [], similar._nearest_by_active
+    monkeypatch.setattr(similar, "_nearest_by_active", lambda *args: paired.append(count(*args)) or paired[-1])
+    assert {(r[0], r[1]): tuple(r[2:]) for r in similar.similar_posts(fans).collect()} == expected
+    # With one active member, every post brings at most ten others.
+    monkeypatch.setattr(similar, "ACTIVE_MEMBERS", 1)
+    similar.similar_posts(fans)
+    assert paired[-1].count() <= 10 * len(liked)
