@@ -80,12 +80,13 @@ def _timed_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grow_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the stored events to a new training table, one UTC day after the other."""
     ratings = _timed_ratings(spark, tables_dir)
+    # Rated once and stored by day, so that each day reads its own rows alone.
+    path = f"{new_work_dir(spark, 'ratings-by-day')}/ratings"
+    ratings.withColumn("day", day_of("event_time")).where("day is not null").write.partitionBy("day").parquet(path)
+    stored = spark.read.schema(f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in ratings.schema)}, day date").parquet(path)
     table = TrainingTable(spark, new_work_dir(spark, "training-table"))
-    days = ratings.select(day_of("event_time").alias("day")).distinct().collect()  # one row per calendar day
-    for day in sorted(r["day"] for r in days if r["day"] is not None):
-        start = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
-        time = F.col("event_time")
-        table.add_day(day, ratings.where((time >= F.timestamp_seconds(F.lit(start))) & (time < F.timestamp_seconds(F.lit(start + 86400)))))
+    for row in stored.select("day").distinct().orderBy("day").collect():  # one row per calendar day
+        table.add_day(row["day"], stored.where(F.col("day") == row["day"]).drop("day"))
     return table.pairs()
 
 

@@ -181,3 +181,19 @@ def test_pairs_of_very_active_members_are_not_listed(spark, monkeypatch):
     monkeypatch.setattr(similar, "ACTIVE_MEMBERS", 1)
     similar.similar_posts(fans)
     assert paired[-1].count() <= 10 * len(liked)
+
+
+def test_days_are_added_without_reading_all_events_again(spark, work, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(u, u % 3, 1.0, 86400 * d) for d in range(3) for u in range(5)]
+    ratings = spark.createDataFrame(rows, "user_id long, post_id long, rating double, at long")
+    ratings = ratings.mapInArrow(counted, ratings.schema).select("user_id", "post_id", "rating", F.timestamp_seconds("at").alias("event_time"))
+    monkeypatch.setattr(model_jobs, "_timed_ratings", lambda *args: ratings)
+    assert model_jobs.grow_training_table(spark, work).agg(F.sum("events")).first()[0] == len(rows)
+    assert read.value == len(rows)
