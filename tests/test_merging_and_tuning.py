@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from feedweave.operators import merging, outcomes, popular
+from feedweave.operators import factorize, merging, outcomes, popular
 from feedweave.plans import outcome_jobs
 
 
@@ -65,3 +65,11 @@ def test_tuning_equals_a_direct_count(spark):
     row, = outcomes.tune_recommender(before, later, (0.01,), (1.0,), k=50)
     # All six known posts are candidates, so only the unknown post 99 is missed.
     assert (row["users"], row["held_out"], row["hits"]) == (2, 3, 2)
+
+
+def test_pairs_are_stored_once_for_all_regularisations(spark, monkeypatch):
+    rows = spark.createDataFrame([(u, p, 1.0) for u in range(6) for p in range(4) if (u + p) % 3], "user_id long, post_id long, rating double")
+    stored, lay_out = [], factorize._lay_out
+    monkeypatch.setattr(factorize, "_lay_out", lambda *args: stored.append(args) or lay_out(*args))
+    tried = outcomes.tune_recommender(rows, rows, (0.01, 0.1), (1.0,), k=2)
+    assert len(tried) == 2 and len(stored) == 2
