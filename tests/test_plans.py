@@ -5,7 +5,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedweave.operators import factorize
 from feedweave.plans import activity_jobs, feed_jobs, ingest_jobs, rating_jobs, recommend_jobs, user_jobs
 
 JOBS = [
@@ -53,3 +55,18 @@ def test_feed_broadcasts_only_bounded_sides(spark, sf001):
 def test_event_log_is_scanned_once(spark, sf001, job):
     text = plan_text(job(spark, sf001))
     assert sum("Location" in line and "post_events" in line for line in text.splitlines()) == 1
+
+
+def test_scored_pairs_are_shuffled_without_post_vectors(spark):
+    # Made-up ids and vectors.
+    side = spark.range(4).select("id", F.array(F.col("id").cast("double")).alias("f"))
+    pairs = spark.range(4).select(F.col("id").alias("user_id"), (3 - F.col("id")).alias("post_id"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the users were many
+    try:
+        scored = factorize.score_pairs(pairs, factorize.PairModel(side, side, []))
+        shuffles = [node for node in plan_text(scored).split("\n\n") if ") Exchange\n" in node]
+        assert shuffles and not any("__y" in node for node in shuffles)
+        assert sorted(map(tuple, scored.collect())) == [(0, 3, 0.0), (1, 2, 2.0), (2, 1, 2.0), (3, 0, 0.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
