@@ -176,3 +176,18 @@ def test_objective_reads_no_pair_again(spark, monkeypatch):
     monkeypatch.setattr(type(ratings), "join", lambda *args, **kwargs: joined.append(args) or join(*args, **kwargs))
     assert len(factorize.train_pairs(ratings, 7, rank=3, max_iter=2, track_loss=True).losses) == 2
     assert not joined
+
+
+def test_vectors_of_a_large_side_come_to_the_pairs_in_parts(spark, monkeypatch):
+    ratings = spark.createDataFrame(_rows(), "user_id bigint, post_id bigint, rating double")
+    whole = factorize.train_pairs(ratings, 7, rank=3, max_iter=2, parts=4)
+    monkeypatch.setattr(factorize, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(factorize, "VECTORS_TOGETHER", 5, raising=False)
+    joined = []
+    join = factorize.DataFrame.join
+    monkeypatch.setattr(type(ratings), "join", lambda *args, **kwargs: joined.append(args) or join(*args, **kwargs))
+    parts = factorize.train_pairs(ratings, 7, rank=3, max_iter=2, parts=4)
+    assert not joined
+    for side in ("users", "posts"):
+        a, b = ({r.id: r.f for r in getattr(m, side).collect()} for m in (whole, parts))
+        assert a.keys() == b.keys() and all(np.allclose(a[i], b[i], atol=1e-9) for i in a)
